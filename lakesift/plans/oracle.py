@@ -1,0 +1,6 @@
+"""Reference SQL (DuckDB dialect) stating what several jobs return, over views named like the
+tables. Used by the tests to check each job against an independent engine."""
+
+STAMP_BATCH_SQL = """
+SELECT * REPLACE (CAST(20252501 AS INTEGER) AS batch_id) FROM listing_batches
+"""

@@ -12,13 +12,14 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakesift.operators import cleanse
 from lakesift.operators.batches import BATCH_COLUMN, filter_batch
 from lakesift.operators.report import Run, append_report
 from lakesift.plans import smoke
 from lakesift.sources import fs, landing
-from lakesift.sources.tables import read_table, replace_batch
+from lakesift.sources.tables import read_table, replace_batch, replace_batches
 
 CLEANSERS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "listing": cleanse.clean_listings,
@@ -107,28 +108,41 @@ def run_batch(spark: SparkSession, dataset: str, landing_root: str, tables: Zone
 
 
 def completed_batches(spark: SparkSession, table: str) -> set[int]:
-    """Batches whose partition was fully committed (its write left a _SUCCESS marker)."""
+    """Batches whose partition is present in ``table`` (partitions appear only on commit)."""
     done = set()
     for name in fs.list_dirs(spark, table):
         if name.startswith(f"{BATCH_COLUMN}=") and name.split("=", 1)[1].isdigit():
-            if fs.exists(spark, f"{table.rstrip('/')}/{name}/_SUCCESS"):
-                done.add(int(name.split("=", 1)[1]))
+            done.add(int(name.split("=", 1)[1]))
     return done
 
 
+def process_batches(spark: SparkSession, dataset: str, landing_root: str, tables: ZoneTables,
+                    batch_ids) -> None:
+    """Raw, bronze and silver for several batches: one write per zone, each replacing exactly
+    the partitions of those batches."""
+    ids = sorted(batch_ids)
+    replace_batches(landing.read_batches(spark, landing_root, ids), tables.raw)
+    raw = read_table(spark, tables.raw).where(F.col(BATCH_COLUMN).isin(ids))
+    replace_batches(CLEANSERS[dataset](raw), tables.bronze)
+    bronze = read_table(spark, tables.bronze).where(F.col(BATCH_COLUMN).isin(ids))
+    replace_batches(bronze, tables.silver)
+
+
 def backfill(spark: SparkSession, dataset: str, landing_root: str, tables: ZoneTables,
-             stop_after: int | None = None) -> DataFrame:
+             stop_after: int | None = None, chunk: int | None = None) -> DataFrame:
     """Process every landing batch not yet in silver, in ascending batch id.
 
-    Resumable: a batch counts as done only once its silver partition committed, and redoing a
-    half-finished batch replaces its partitions, so stopping anywhere and starting again gives
-    the same tables. ``stop_after`` processes at most that many batches (for staged runs).
-    Returns the whole silver table.
+    Batches go through the zones ``chunk`` at a time (all at once by default), one distributed
+    write per zone and chunk. Resumable: a batch counts as done only once its silver partition
+    is committed, and redoing a half-finished batch replaces its partitions, so stopping
+    anywhere and starting again gives the same tables. ``stop_after`` processes at most that
+    many batches. Returns the whole silver table.
     """
     pending = sorted(set(landing.batch_folders(spark, landing_root))
                      - completed_batches(spark, tables.silver))
     if stop_after is not None:
         pending = pending[:stop_after]
-    for batch_id in pending:
-        process_batch(spark, dataset, landing_root, tables, batch_id)
+    step = chunk or max(len(pending), 1)
+    for start in range(0, len(pending), step):
+        process_batches(spark, dataset, landing_root, tables, pending[start:start + step])
     return read_table(spark, tables.silver)

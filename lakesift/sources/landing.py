@@ -8,6 +8,7 @@ ignored; folder names with leading zeros compare by integer value.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakesift.operators.batches import BATCH_COLUMN, stamp_batch
 from lakesift.sources import fs
@@ -69,3 +70,22 @@ def write_batch(df: DataFrame, root: str, batch_id: int | None = None) -> int:
     rows = df.drop(BATCH_COLUMN) if BATCH_COLUMN in df.columns else df
     rows.write.mode("errorifexists").parquet(target)
     return new_id
+
+
+def read_batches(spark: SparkSession, root: str, batch_ids) -> DataFrame:
+    """Several landing batches as one scan, each row stamped with its folder's batch id.
+
+    One relation over all the folders (footers merged once), so a column that only newer
+    batches carry reads NULL in older ones; the id comes from each file's folder name.
+    """
+    folders = batch_folders(spark, root)
+    ids = sorted(int(b) for b in batch_ids)
+    missing = [b for b in ids if b not in folders]
+    if missing:
+        raise FileNotFoundError(f"batches {missing} not found under {root}")
+    base = root.rstrip("/")
+    df = spark.read.option("mergeSchema", "true").parquet(*[f"{base}/{folders[b]}" for b in ids])
+    if BATCH_COLUMN in df.columns:
+        df = df.drop(BATCH_COLUMN)
+    folder = F.regexp_extract(F.col("_metadata.file_path"), r"/([0-9]+)/[^/]*$", 1)
+    return df.withColumn(BATCH_COLUMN, folder.cast("int"))

@@ -43,7 +43,12 @@ def stored_schema(spark: SparkSession, table: str) -> StructType | None:
     return spark.read.parquet(location).schema
 
 
-def _save_schema(spark: SparkSession, table: str, schema: StructType) -> None:
+def _save_schema(spark: SparkSession, table: str, schema: StructType,
+                 current: StructType | None) -> None:
+    """Record ``schema`` unless it is already the recorded one."""
+    if current is not None and [(f.name, f.dataType) for f in current.fields] == [
+            (f.name, f.dataType) for f in schema.fields]:
+        return
     location = f"{table.rstrip('/')}/{SCHEMA_FOLDER}"
     spark.createDataFrame([], schema).coalesce(1).write.mode("overwrite").parquet(location)
 
@@ -95,10 +100,11 @@ def append_evolving(df: DataFrame, table: str, partition_by: Sequence[str] = (BA
     Type conflicts are rejected before anything is written, leaving the table unchanged.
     """
     spark = df.sparkSession
-    schema = evolve_schema(stored_schema(spark, table), df.schema)
+    current = stored_schema(spark, table)
+    schema = evolve_schema(current, df.schema)
     parts = [p for p in partition_by if p in df.columns]
     _aligned(df, schema).write.mode("append").partitionBy(*parts).parquet(table)
-    _save_schema(spark, table, schema)
+    _save_schema(spark, table, schema, current)
 
 
 def replace_batch(df: DataFrame, table: str, batch_id: int) -> None:
@@ -109,11 +115,12 @@ def replace_batch(df: DataFrame, table: str, batch_id: int) -> None:
     included, and no other partition is touched.
     """
     spark = df.sparkSession
-    schema = evolve_schema(stored_schema(spark, table), df.schema)
+    current = stored_schema(spark, table)
+    schema = evolve_schema(current, df.schema)
     data_schema = StructType([f for f in schema.fields if f.name != BATCH_COLUMN])
     rows = _aligned(df.drop(BATCH_COLUMN) if BATCH_COLUMN in df.columns else df, data_schema)
     rows.write.mode("overwrite").parquet(f"{table.rstrip('/')}/{BATCH_COLUMN}={int(batch_id)}")
-    _save_schema(spark, table, schema)
+    _save_schema(spark, table, schema, current)
 
 
 def replace_batches(df: DataFrame, table: str) -> None:
@@ -122,8 +129,9 @@ def replace_batches(df: DataFrame, table: str) -> None:
     Dynamic partition overwrite: one distributed write, partitions not present in ``df`` stay.
     """
     spark = df.sparkSession
-    schema = evolve_schema(stored_schema(spark, table), df.schema)
+    current = stored_schema(spark, table)
+    schema = evolve_schema(current, df.schema)
     (_aligned(df, schema).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(BATCH_COLUMN).parquet(table))
-    _save_schema(spark, table, schema)
+    _save_schema(spark, table, schema, current)
