@@ -91,18 +91,23 @@ STANDARDIZE_PHONE_SQL = (
 _CLEAN_LISTINGS = (
     "SELECT * REPLACE (" + f"{_strip('first_name')} AS first_name, {_strip('middle_name')} AS "
     f"middle_name, {_strip('last_name')} AS last_name), {_phone('realtor_phone')} AS "
-    "std_realtor_phone FROM ({src}) WHERE " + _NAMED)
+    "std_realtor_phone FROM (<src>) WHERE " + _NAMED)
 _CLEAN_CONTACTS = (
     "SELECT * REPLACE (" + f"{_strip('first_name')} AS first_name, {_strip('middle_name')} AS "
-    f"middle_name, {_strip('last_name')} AS last_name) FROM ({{src}}) WHERE " + _NAMED)
+    f"middle_name, {_strip('last_name')} AS last_name) FROM (<src>) WHERE " + _NAMED)
+
+
+def _over(template: str, src: str) -> str:
+    """Put the row source ``src`` into a cleansing template."""
+    return template.replace("<src>", src)
 
 
 def _with_full_name(cleaned: str) -> str:
     return f"SELECT *, {_full_name()} AS std_full_name FROM ({cleaned})"
 
 
-CLEAN_LISTINGS_BRONZE_SQL = _with_full_name(_CLEAN_LISTINGS.format(src=_NEWEST_LISTINGS))
-CLEAN_CONTACTS_BRONZE_SQL = _with_full_name(_CLEAN_CONTACTS.format(src=_NEWEST_CONTACTS))
+CLEAN_LISTINGS_BRONZE_SQL = _with_full_name(_over(_CLEAN_LISTINGS, _NEWEST_LISTINGS))
+CLEAN_CONTACTS_BRONZE_SQL = _with_full_name(_over(_CLEAN_CONTACTS, _NEWEST_CONTACTS))
 LATEST_LISTING_NAMES_PHONES_SQL = (
     "SELECT property_id, profile_id, first_name, middle_name, last_name, std_full_name, "
     f"std_realtor_phone FROM ({CLEAN_LISTINGS_BRONZE_SQL})")
@@ -111,7 +116,7 @@ PROMOTE_CONTACTS_SILVER_SQL = CLEAN_CONTACTS_BRONZE_SQL
 RUN_LISTING_BATCH_SQL = CLEAN_LISTINGS_BRONZE_SQL
 RUN_CONTACT_BATCH_SQL = CLEAN_CONTACTS_BRONZE_SQL
 BACKFILL_LISTING_BATCHES_SQL = _with_full_name(
-    _CLEAN_LISTINGS.format(src="SELECT * FROM listing_batches"))
+    _over(_CLEAN_LISTINGS, "SELECT * FROM listing_batches"))
 
 READ_LATEST_BATCH_SQL = _NEWEST_LISTINGS
 INGEST_LISTINGS_RAW_SQL = _NEWEST_LISTINGS
