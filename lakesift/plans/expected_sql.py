@@ -1,7 +1,9 @@
-"""Reference SQL (DuckDB dialect) stating what jobs return, over views named like the tables.
+"""SQL (DuckDB dialect) stating what the jobs return, over views named like the input tables.
 
-The tests run each statement on DuckDB over the same Parquet tables and compare the rows with
-the Spark job's rows, so every rule here is written a second time, independently of Spark.
+The tests run each statement on DuckDB over the same Parquet tables and compare its rows with
+the Spark job's rows, so every rule here is written a second time, independently of Spark. The
+helpers below (name stripping, E.164 phones, loose keys, cleansing templates) are the same rules
+in SQL form and are shared by every statement that needs them.
 """
 
 # Column order of the landed listing rows.
@@ -29,16 +31,16 @@ CONTACT_COLUMNS = (
 )
 
 
-def _loose(columns) -> str:
+def loose_key_sql(columns) -> str:
     return "concat_ws('-', " + ", ".join(
         f"coalesce(CAST({c} AS VARCHAR), '')" for c in columns) + ")"
 
 
-def _strip(c: str) -> str:
+def strip_sql(c: str) -> str:
     return f"regexp_replace({c}, '[^A-Za-z0-9_-]', '', 'g')"
 
 
-def _phone(c: str) -> str:
+def e164_sql(c: str) -> str:
     """E.164 text of phone column ``c`` under the North American plan, else NULL."""
     t = f"regexp_replace({c}, '^\\s+|\\s+$', '', 'g')"
     body = f"regexp_replace({t}, '(?i)(?:ext\\.?|x|#)\\s*[0-9]+$', '')"
@@ -55,19 +57,19 @@ def _phone(c: str) -> str:
             f"THEN '+1' || {national} END)")
 
 
-def _full_name(prefix: str = "") -> str:
+def full_name_sql(prefix: str = "") -> str:
     p = prefix
     return f"lower(concat_ws(' ', {p}first_name, {p}middle_name, {p}last_name))"
 
 
-_NEWEST_LISTINGS = "SELECT * FROM listing_batches WHERE batch_id = (SELECT max(batch_id) FROM listing_batches)"
-_NEWEST_CONTACTS = "SELECT * FROM contact_batches WHERE batch_id = (SELECT max(batch_id) FROM contact_batches)"
-_NAMED = "first_name IS NOT NULL OR last_name IS NOT NULL"
+NEWEST_LISTINGS = "SELECT * FROM listing_batches WHERE batch_id = (SELECT max(batch_id) FROM listing_batches)"
+NEWEST_CONTACTS = "SELECT * FROM contact_batches WHERE batch_id = (SELECT max(batch_id) FROM contact_batches)"
+NAMED_FILTER = "first_name IS NOT NULL OR last_name IS NOT NULL"
 
 STAMP_BATCH_SQL = "SELECT * REPLACE (CAST(20252501 AS INTEGER) AS batch_id) FROM listing_batches"
-DROP_NAMELESS_SQL = f"SELECT * FROM contact_batches WHERE {_NAMED}"
+DROP_NAMELESS_SQL = f"SELECT * FROM contact_batches WHERE {NAMED_FILTER}"
 FILTER_BATCH_SQL = "SELECT * FROM contact_batches WHERE batch_id = 20251301"
-FILTER_LATEST_BATCH_SQL = _NEWEST_LISTINGS
+FILTER_LATEST_BATCH_SQL = NEWEST_LISTINGS
 AS_OF_BATCH_SQL = "SELECT * FROM listing_batches WHERE batch_id <= 20251301"
 DISTINCT_ROWS_SQL = "SELECT DISTINCT * FROM contact_batches"
 DROP_EXCLUDED_COLUMNS_SQL = (
@@ -77,80 +79,54 @@ FILL_BLANKS_SQL = "SELECT * REPLACE (" + ", ".join(
     f"CASE WHEN {c} IS NULL OR {c} = '' THEN 'null' ELSE {c} END AS {c}"
     for c in CONTACT_STRING_COLUMNS) + ") FROM contact_batches"
 STRIP_SPECIAL_CHARS_SQL = (
-    f"SELECT * REPLACE ({_strip('first_name')} AS first_name, {_strip('middle_name')} AS "
-    f"middle_name, {_strip('last_name')} AS last_name) FROM contact_batches")
-STANDARDIZE_FULL_NAME_SQL = f"SELECT *, {_full_name()} AS std_full_name FROM contact_batches"
+    f"SELECT * REPLACE ({strip_sql('first_name')} AS first_name, {strip_sql('middle_name')} AS "
+    f"middle_name, {strip_sql('last_name')} AS last_name) FROM contact_batches")
+STANDARDIZE_FULL_NAME_SQL = f"SELECT *, {full_name_sql()} AS std_full_name FROM contact_batches"
 DERIVE_CONTACT_HANDLES_SQL = (
     "SELECT profile_id, batch_id, lower(coalesce(first_name, '')) || '.' || "
     "lower(coalesce(last_name, '')) AS handle, lower(coalesce(first_name, '')) || '-' || "
     "lower(coalesce(last_name, '')) AS url_path FROM contact_batches")
 STANDARDIZE_PHONE_SQL = (
-    f"SELECT property_id, batch_id, realtor_phone, {_phone('realtor_phone')} AS std_realtor_phone "
+    f"SELECT property_id, batch_id, realtor_phone, {e164_sql('realtor_phone')} AS std_realtor_phone "
     "FROM listing_batches")
 
-_CLEAN_LISTINGS = (
-    "SELECT * REPLACE (" + f"{_strip('first_name')} AS first_name, {_strip('middle_name')} AS "
-    f"middle_name, {_strip('last_name')} AS last_name), {_phone('realtor_phone')} AS "
-    "std_realtor_phone FROM (<src>) WHERE " + _NAMED)
-_CLEAN_CONTACTS = (
-    "SELECT * REPLACE (" + f"{_strip('first_name')} AS first_name, {_strip('middle_name')} AS "
-    f"middle_name, {_strip('last_name')} AS last_name) FROM (<src>) WHERE " + _NAMED)
+CLEAN_LISTINGS_TEMPLATE = (
+    "SELECT * REPLACE (" + f"{strip_sql('first_name')} AS first_name, {strip_sql('middle_name')} AS "
+    f"middle_name, {strip_sql('last_name')} AS last_name), {e164_sql('realtor_phone')} AS "
+    "std_realtor_phone FROM (<src>) WHERE " + NAMED_FILTER)
+CLEAN_CONTACTS_TEMPLATE = (
+    "SELECT * REPLACE (" + f"{strip_sql('first_name')} AS first_name, {strip_sql('middle_name')} AS "
+    f"middle_name, {strip_sql('last_name')} AS last_name) FROM (<src>) WHERE " + NAMED_FILTER)
 
 
-def _over(template: str, src: str) -> str:
+def over_source(template: str, src: str) -> str:
     """Put the row source ``src`` into a cleansing template."""
     return template.replace("<src>", src)
 
 
-def _with_full_name(cleaned: str) -> str:
-    return f"SELECT *, {_full_name()} AS std_full_name FROM ({cleaned})"
+def with_full_name_sql(cleaned: str) -> str:
+    return f"SELECT *, {full_name_sql()} AS std_full_name FROM ({cleaned})"
 
 
-CLEAN_LISTINGS_BRONZE_SQL = _with_full_name(_over(_CLEAN_LISTINGS, _NEWEST_LISTINGS))
-CLEAN_CONTACTS_BRONZE_SQL = _with_full_name(_over(_CLEAN_CONTACTS, _NEWEST_CONTACTS))
+CLEAN_LISTINGS_BRONZE_SQL = with_full_name_sql(over_source(CLEAN_LISTINGS_TEMPLATE, NEWEST_LISTINGS))
+CLEAN_CONTACTS_BRONZE_SQL = with_full_name_sql(over_source(CLEAN_CONTACTS_TEMPLATE, NEWEST_CONTACTS))
 LATEST_LISTING_NAMES_PHONES_SQL = (
     "SELECT property_id, profile_id, first_name, middle_name, last_name, std_full_name, "
     f"std_realtor_phone FROM ({CLEAN_LISTINGS_BRONZE_SQL})")
 PROMOTE_LISTINGS_SILVER_SQL = CLEAN_LISTINGS_BRONZE_SQL
 PROMOTE_CONTACTS_SILVER_SQL = CLEAN_CONTACTS_BRONZE_SQL
-RUN_LISTING_BATCH_SQL = CLEAN_LISTINGS_BRONZE_SQL
-RUN_CONTACT_BATCH_SQL = CLEAN_CONTACTS_BRONZE_SQL
-BACKFILL_LISTING_BATCHES_SQL = _with_full_name(
-    _over(_CLEAN_LISTINGS, "SELECT * FROM listing_batches"))
-
-READ_LATEST_BATCH_SQL = _NEWEST_LISTINGS
-INGEST_LISTINGS_RAW_SQL = _NEWEST_LISTINGS
-INGEST_CONTACTS_RAW_SQL = _NEWEST_CONTACTS
-READ_JDBC_TARGET_SQL = "SELECT * FROM contact_batches WHERE batch_id = 20252401"
-READ_PARQUET_EXTRACT_SQL = "SELECT * FROM contact_batches"
-READ_ZONE_TABLE_SQL = "SELECT * FROM listing_batches"
-APPEND_EVOLVING_SQL = READ_ZONE_TABLE_SQL
-STREAM_INGEST_LISTINGS_SQL = READ_ZONE_TABLE_SQL
-READ_CONFIG_RECORDS_SQL = "SELECT * FROM regression_config"
-WRITE_NEXT_BATCH_SQL = (
-    "SELECT CAST(max(batch_id) + 100 AS INTEGER) AS batch_id FROM listing_batches")
-SPLIT_DOMAINS_SQL = (
-    "SELECT " + ", ".join(f"l.{c}" for c in (
-        "profile_id", "first_name", "middle_name", "last_name", "property_id", "property_type",
-        "property_address", "property_city", "property_state", "property_country",
-        "property_postal_code", "bedrooms", "bathrooms", "area_sqft", "property_pricing",
-        "listed_date", "realtor_name", "realtor_email", "realtor_phone", "agency_name",
-        "contact_source")) +
-    " FROM listing_batches l JOIN contact_batches c ON l.profile_id = c.profile_id "
-    "AND l.batch_id = c.batch_id WHERE l.batch_id = 20252401")
-
 CHECK_NOT_NULL_SQL = (
     "SELECT CAST(count(*) AS BIGINT) AS stats, CASE WHEN count(*) = 0 THEN 'Pass' ELSE 'Fail' "
-    f"END AS status FROM ({_NEWEST_CONTACTS}) WHERE individual_key IS NULL")
+    f"END AS status FROM ({NEWEST_CONTACTS}) WHERE individual_key IS NULL")
 CHECK_SINGLE_MAPPING_SQL = (
     "SELECT CAST(count(*) AS BIGINT) AS stats, CASE WHEN count(*) = 0 THEN 'Pass' ELSE 'Fail' "
     "END AS status FROM (SELECT person_id FROM contact_batches GROUP BY person_id "
     "HAVING count(DISTINCT individual_key) > 1)")
-_LANDED_SINCE = "SELECT * FROM listing_batches WHERE batch_id >= 20252201"
+LANDED_SINCE = "SELECT * FROM listing_batches WHERE batch_id >= 20252201"
 CHECK_ROW_COUNTS_SQL = (
     "SELECT s.n AS source_row_count, t.n AS target_row_count, s.n = t.n AS passed FROM "
     "(SELECT CAST(count(*) AS BIGINT) n FROM listing_expected) s, "
-    f"(SELECT CAST(count(*) AS BIGINT) n FROM ({_LANDED_SINCE})) t")
+    f"(SELECT CAST(count(*) AS BIGINT) n FROM ({LANDED_SINCE})) t")
 CHECK_ROW_COUNTS_BY_BATCH_SQL = (
     "SELECT coalesce(s.batch_id, t.batch_id) AS batch_id, CAST(coalesce(s.n, 0) AS BIGINT) AS "
     "source_row_count, CAST(coalesce(t.n, 0) AS BIGINT) AS target_row_count, "
@@ -179,22 +155,22 @@ SELECT_CHECKS_SQL = (
     "object_type = 're' AND zone = 'raw'")
 
 COMPOSITE_KEY_SQL = (
-    f"SELECT *, {_loose(('property_id', 'batch_id'))} AS key_text FROM listing_expected")
+    f"SELECT *, {loose_key_sql(('property_id', 'batch_id'))} AS key_text FROM listing_expected")
 ROW_FINGERPRINT_SQL = (
-    f"SELECT {_loose(('property_id', 'batch_id'))} AS key_text, {_loose(EXPECTED_COLUMNS)} AS "
-    f"row_text, md5({_loose(EXPECTED_COLUMNS)}) AS row_hash FROM listing_expected")
-_PAIRS = (
-    f"WITH s AS (SELECT {_loose(('property_id', 'batch_id'))} AS k, md5({_loose(EXPECTED_COLUMNS)})"
+    f"SELECT {loose_key_sql(('property_id', 'batch_id'))} AS key_text, {loose_key_sql(EXPECTED_COLUMNS)} AS "
+    f"row_text, md5({loose_key_sql(EXPECTED_COLUMNS)}) AS row_hash FROM listing_expected")
+PAIRS = (
+    f"WITH s AS (SELECT {loose_key_sql(('property_id', 'batch_id'))} AS k, md5({loose_key_sql(EXPECTED_COLUMNS)})"
     " AS h FROM listing_expected), "
-    f"t AS (SELECT {_loose(('property_id', 'batch_id'))} AS k, md5({_loose(EXPECTED_COLUMNS)}) "
-    f"AS h FROM ({_LANDED_SINCE})), "
+    f"t AS (SELECT {loose_key_sql(('property_id', 'batch_id'))} AS k, md5({loose_key_sql(EXPECTED_COLUMNS)}) "
+    f"AS h FROM ({LANDED_SINCE})), "
     "p AS (SELECT s.k AS source_key, t.k AS target_key, s.h AS source_hash, t.h AS target_hash "
     "FROM s FULL OUTER JOIN t ON s.k = t.k) ")
-DIFF_ROWS_SQL = _PAIRS + (
+DIFF_ROWS_SQL = PAIRS + (
     "SELECT * FROM p WHERE source_key IS NULL OR target_key IS NULL OR source_hash <> target_hash")
-RECONCILE_LISTINGS_SQL = _PAIRS + (
+RECONCILE_LISTINGS_SQL = PAIRS + (
     ", c AS (SELECT (SELECT CAST(count(*) AS BIGINT) FROM listing_expected) AS src, "
-    f"(SELECT CAST(count(*) AS BIGINT) FROM ({_LANDED_SINCE})) AS tgt, "
+    f"(SELECT CAST(count(*) AS BIGINT) FROM ({LANDED_SINCE})) AS tgt, "
     "(SELECT CAST(count(*) AS BIGINT) FROM p WHERE source_key IS NULL OR target_key IS NULL OR "
     "source_hash <> target_hash) AS f) "
     "SELECT src AS source_row_count, tgt AS target_row_count, f AS failure_count, "
@@ -204,21 +180,3 @@ RECONCILE_LISTINGS_SQL = _PAIRS + (
     "WHEN greatest(greatest(src, tgt) - f, 0) > 0 AND f > 0 THEN 'Failure: some match' "
     "ELSE 'Failure: none match' END AS validation_status, "
     "f = 0 AND greatest(greatest(src, tgt) - f, 0) > 0 AS passed FROM c")
-
-_PSV_FIELDS = (
-    "SELECT parts FROM (SELECT string_split(regexp_replace(line, '\\r$', ''), '|') AS parts, "
-    "line FROM landed_files WHERE file_format = 'psv') WHERE line <> ''")
-READ_PIPE_DELIMITED_SQL = (
-    "SELECT nullif(parts[1], '') AS id, nullif(parts[2], '') AS first_name, "
-    "nullif(parts[3], '') AS middle_name, nullif(parts[4], '') AS last_name, "
-    "nullif(parts[5], '') AS phone, CASE WHEN regexp_full_match(parts[6], '-?[0-9]+') THEN "
-    "CAST(parts[6] AS BIGINT) END AS age, nullif(parts[7], '') AS birth_country "
-    f"FROM ({_PSV_FIELDS})")
-CHECK_LANDED_FILE_SQL = (
-    "SELECT CAST(count(*) AS BIGINT) AS stats, CASE WHEN count(*) = 0 THEN 'Pass' ELSE 'Fail' "
-    f"END AS status FROM ({READ_PIPE_DELIMITED_SQL}) WHERE id IS NULL")
-CLEAN_LANDED_CONTACTS_SQL = (
-    f"SELECT id, first_name, middle_name, last_name, {_full_name()} AS std_full_name, "
-    f"std_phone FROM (SELECT id, {_strip('first_name')} AS first_name, {_strip('middle_name')} "
-    f"AS middle_name, {_strip('last_name')} AS last_name, {_phone('phone')} AS std_phone "
-    f"FROM ({READ_PIPE_DELIMITED_SQL}) WHERE {_NAMED})")
