@@ -129,6 +129,8 @@ def diff_rows(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> Data
 
     Each side is first reduced to distinct (key, hash) with a copy count, so only distinct hashes
     take part in the key join; repeated pairs are restored afterwards by their multiplicity.
+    Pairs with both sides come from an inner join (which adaptive execution can split when one
+    key is skewed); one-sided rows come from anti joins against the other side's keys.
     """
     s = (row_fingerprint(source, keys).groupBy("key_text", "row_hash").count()
          .select(F.col("key_text").alias("source_key"), F.col("row_hash").alias("source_hash"),
@@ -136,15 +138,21 @@ def diff_rows(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> Data
     t = (row_fingerprint(target, keys).groupBy("key_text", "row_hash").count()
          .select(F.col("key_text").alias("target_key"), F.col("row_hash").alias("target_hash"),
                  F.col("count").alias("tn")))
-    pairs = s.join(t, s["source_key"] == t["target_key"], "full_outer")
-    differing = pairs.where(
-        F.col("source_key").isNull() | F.col("target_key").isNull()
-        | (F.col("source_hash") != F.col("target_hash"))
-    )
-    copies = F.coalesce(F.col("sn"), F.lit(1)) * F.coalesce(F.col("tn"), F.lit(1))
+    both = s.join(t, (s["source_key"] == t["target_key"])
+                  & (s["source_hash"] != t["target_hash"]), "inner").select(
+        "source_key", "target_key", "source_hash", "target_hash",
+        (F.col("sn") * F.col("tn")).alias("copies"))
+    source_only = s.join(t, s["source_key"] == t["target_key"], "left_anti").select(
+        "source_key", F.lit(None).cast("string").alias("target_key"), "source_hash",
+        F.lit(None).cast("string").alias("target_hash"), F.col("sn").alias("copies"))
+    target_only = t.join(s, t["target_key"] == s["source_key"], "left_anti").select(
+        F.lit(None).cast("string").alias("source_key"), "target_key",
+        F.lit(None).cast("string").alias("source_hash"), "target_hash",
+        F.col("tn").alias("copies"))
+    differing = both.unionByName(source_only).unionByName(target_only)
     return differing.select(
         "source_key", "target_key", "source_hash", "target_hash",
-        F.explode(F.sequence(F.lit(1), copies.cast("int"))).alias("_copy"),
+        F.explode(F.sequence(F.lit(1).cast("long"), F.col("copies"))).alias("_copy"),
     ).drop("_copy")
 
 
