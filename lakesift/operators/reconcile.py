@@ -42,9 +42,22 @@ def row_fingerprint(df: DataFrame, keys: Sequence[str], strict: bool = False) ->
     )
 
 
+def aligned(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``df`` with exactly ``columns``, in that order; a column it lacks reads NULL."""
+    return df.select(*[
+        F.col(f"`{c}`") if c in df.columns else F.lit(None).alias(c) for c in columns
+    ])
+
+
 def _tagged_hashes(source: DataFrame, target: DataFrame, keys: Sequence[str],
                    strict: bool) -> DataFrame:
-    """Both sides' (side, key_text, row_hash), unioned; only the hash columns are shuffled."""
+    """Both sides' (side, key_text, row_hash), unioned; only the hash columns are shuffled.
+
+    In strict mode both sides are first aligned by name to the union of their columns.
+    """
+    if strict:
+        columns = sorted(set(source.columns) | set(target.columns))
+        source, target = aligned(source, columns), aligned(target, columns)
     s = row_fingerprint(source, keys, strict).select(F.lit(SOURCE).alias("side"), "key_text", "row_hash")
     t = row_fingerprint(target, keys, strict).select(F.lit(TARGET).alias("side"), "key_text", "row_hash")
     return s.unionByName(t)
@@ -165,10 +178,7 @@ def diff_rows_strict(source: DataFrame, target: DataFrame, keys: Sequence[str])
     columns = sorted(set(source.columns) | set(target.columns))
 
     def side(df: DataFrame, tag: str) -> DataFrame:
-        aligned = df.select(*[
-            F.col(f"`{c}`") if c in df.columns else F.lit(None).alias(c) for c in columns
-        ])
-        return aligned.select(
+        return aligned(df, columns).select(
             F.lit(tag).alias("side"),
             *[F.col(f"`{k}`") for k in keys],
             fp.md5_hex(fp.strict_text(columns)).alias("row_hash"),
