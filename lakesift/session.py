@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
+# Largest method, in bytes of bytecode, that HotSpot compiles by default (DontCompileHugeMethods).
+JIT_METHOD_LIMIT = 8000
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -35,11 +38,19 @@ def new_scratch_path(spark: SparkSession, label: str) -> str:
 
 
 def build_session(app_name: str = "lakesift", master: str | None = None,
-                  checkpoint_dir: str | None = None) -> SparkSession:
+                  checkpoint_dir: str | None = None,
+                  conf: Mapping[str, str] | None = None) -> SparkSession:
     """Create or fetch a session with the settings the jobs rely on.
 
     UTC session time keeps run timestamps and string casts of timestamps stable; adaptive
     execution re-plans shuffles and splits skewed join partitions at run time.
+
+    Wide projections (the 29-field profile generator, cleansing over many columns) fuse into
+    one generated method. The JVM does not JIT-compile methods over 8,000 bytes of bytecode, so
+    such a stage would run interpreted, several times slower. A huge-method limit of 8,000 makes
+    Spark run an oversized stage with per-operator generated code, which is compiled.
+
+    ``conf`` adds or overrides settings (shuffle partitions, warehouse folder, ...).
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -49,8 +60,11 @@ def build_session(app_name: str = "lakesift", master: str | None = None,
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
+        .config("spark.sql.codegen.hugeMethodLimit", str(JIT_METHOD_LIMIT))
         .config("spark.ui.enabled", "false")
     )
+    for key, value in (conf or {}).items():
+        builder = builder.config(key, value)
     spark = builder.getOrCreate()
     if checkpoint_dir and not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(checkpoint_dir)
