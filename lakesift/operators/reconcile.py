@@ -137,6 +137,50 @@ def reconcile(source: DataFrame, target: DataFrame, keys: Sequence[str],
     )
 
 
+def reconcile_by(source: DataFrame, target: DataFrame, keys: Sequence[str],
+                 by: Sequence[str]) -> DataFrame:
+    """Strict reconciliation per group of ``by`` (a subset of ``keys``), one row per group.
+
+    Output: the ``by`` columns, then the columns of :func:`reconcile` in strict mode. Because
+    every key lies in exactly one group, the group rows add up to the whole-table result. The
+    work is the same three aggregations (per key and hash, per key, per group), each with
+    map-side partial aggregation, so a hot key or a hot group shuffles one row per map task.
+    """
+    if not set(by) <= set(keys):
+        raise ValueError(f"group columns {list(by)} must be key columns {list(keys)}")
+    columns = sorted(set(source.columns) | set(target.columns))
+
+    def side(df: DataFrame, tag: str) -> DataFrame:
+        return aligned(df, columns).select(
+            F.lit(tag).alias("side"), *[F.col(f"`{k}`") for k in keys],
+            fp.md5_hex(fp.strict_text(columns)).alias("row_hash"),
+        )
+
+    key_cols = [F.col(f"`{k}`") for k in keys]
+    counts = side(source, SOURCE).unionByName(side(target, TARGET)).groupBy(
+        *key_cols, "row_hash").agg(
+        F.count_if(F.col("side") == SOURCE).alias("s"),
+        F.count_if(F.col("side") == TARGET).alias("t"),
+    )
+    per_key = counts.groupBy(*key_cols).agg(
+        F.sum("s").alias("S"), F.sum("t").alias("T"), F.sum(F.least("s", "t")).alias("M"),
+    ).withColumn("F", F.greatest(F.col("S") - F.col("M"), F.col("T") - F.col("M")))
+    totals = per_key.groupBy(*[F.col(f"`{c}`") for c in by]).agg(
+        F.sum("S").cast("bigint").alias("source_row_count"),
+        F.sum("T").cast("bigint").alias("target_row_count"),
+        F.sum("F").cast("bigint").alias("failure_count"),
+        F.sum("M").cast("bigint").alias("success_count"),
+    )
+    status, passed = _status_columns(
+        F.col("source_row_count"), F.col("target_row_count"),
+        F.col("failure_count"), F.col("success_count"),
+    )
+    return totals.select(
+        *by, "source_row_count", "target_row_count", "failure_count", "success_count",
+        status.alias("validation_status"), passed.alias("passed"),
+    )
+
+
 def diff_rows(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keyed pairs that differ or are one-sided: source_key, target_key, source_hash, target_hash.
 

@@ -180,3 +180,23 @@ RECONCILE_LISTINGS_SQL = PAIRS + (
     "WHEN greatest(greatest(src, tgt) - f, 0) > 0 AND f > 0 THEN 'Failure: some match' "
     "ELSE 'Failure: none match' END AS validation_status, "
     "f = 0 AND greatest(greatest(src, tgt) - f, 0) > 0 AS passed FROM c")
+
+# Strict reconciliation per batch: rows compare by value with columns matched by name (UNION ALL
+# BY NAME), NULL equal only to NULL; per key the copies of each distinct row pair off.
+RECONCILE_LISTINGS_BY_BATCH_SQL = (
+    "WITH u AS (SELECT *, 1 AS is_source FROM listing_expected UNION ALL BY NAME "
+    f"SELECT * EXCLUDE (_rescued_data, record_created_filename, record_created_timestamp), "
+    f"0 AS is_source FROM ({LANDED_SINCE})), "
+    "h AS (SELECT * EXCLUDE (is_source), sum(is_source) AS s, sum(1 - is_source) AS t "
+    "FROM u GROUP BY ALL), "
+    "k AS (SELECT property_id, batch_id, sum(s) AS S, sum(t) AS T, sum(least(s, t)) AS M "
+    "FROM h GROUP BY property_id, batch_id), "
+    "b AS (SELECT batch_id, CAST(sum(S) AS BIGINT) AS src, CAST(sum(T) AS BIGINT) AS tgt, "
+    "CAST(sum(greatest(S - M, T - M)) AS BIGINT) AS f, CAST(sum(M) AS BIGINT) AS m "
+    "FROM k GROUP BY batch_id) "
+    "SELECT batch_id, src AS source_row_count, tgt AS target_row_count, f AS failure_count, "
+    "m AS success_count, "
+    "CASE WHEN m > 0 AND f = 0 THEN 'Success: all match' "
+    "WHEN src = 0 AND tgt = 0 THEN 'Success: no records' "
+    "WHEN m > 0 AND f > 0 THEN 'Failure: some match' "
+    "ELSE 'Failure: none match' END AS validation_status, f = 0 AND m > 0 AS passed FROM b")

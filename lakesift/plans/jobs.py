@@ -182,6 +182,13 @@ def reconcile_listings_strict(spark: SparkSession, root: str) -> DataFrame:
                                landed_listings_since(spark, root), LISTING_KEY, strict=True)
 
 
+def reconcile_listings_by_batch(spark: SparkSession, root: str) -> DataFrame:
+    """Strict reconciliation of expected against landed listings, one row per batch, so a
+    failing batch is found without rerunning the comparison batch by batch."""
+    return reconcile.reconcile_by(load(spark, root, "listing_expected"),
+                                  landed_listings_since(spark, root), LISTING_KEY, ("batch_id",))
+
+
 def check_row_counts(spark: SparkSession, root: str) -> DataFrame:
     return reconcile.check_row_counts(load(spark, root, "listing_expected"),
                                       landed_listings_since(spark, root))

@@ -130,3 +130,19 @@ def test_check_schema_matches_schemas(spark, request, folder):
     got = jobs.check_schema(spark, root)
     assert got.columns == ["column_name", "source_type", "target_type", "result"]
     assert bag(got.collect()) == bag(expected)
+
+
+@pytest.mark.parametrize("folder", ["small", "odd"])
+def test_batch_rows_add_up_to_whole_table(spark, request, folder):
+    root = request.getfixturevalue(folder)
+    whole = jobs.reconcile_listings_strict(spark, root).collect()[0]
+    rows = jobs.reconcile_listings_by_batch(spark, root).collect()
+    for column in ("source_row_count", "target_row_count", "failure_count", "success_count"):
+        assert sum(r[column] for r in rows) == whole[column]
+    assert len({r["batch_id"] for r in rows}) == len(rows)
+
+
+def test_grouping_outside_the_key_is_rejected(spark):
+    df = spark.createDataFrame([(1, "a")], "id int, v string")
+    with pytest.raises(ValueError):
+        reconcile.reconcile_by(df, df, ["id"], ["v"])
