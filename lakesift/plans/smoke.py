@@ -22,6 +22,20 @@ from lakesift.sources.files import CONTACT_EXTRACT_SCHEMA, read_delimited
 SCOPE_FIELDS = ("environment", "space", "object_type", "zone")
 CHECK_TYPE_ORDER = ("software", "data_quality")
 CHECK_KEY = ("object_type", "zone", "check_type", "rank")
+# Most configuration rows one suite run takes; each row becomes its own Spark job.
+MAX_CONFIG_ROWS = 10_000
+
+
+class ConfigSizeError(ValueError):
+    """A suite was handed more configuration rows than it runs in one go."""
+
+
+def collect_config(rows: DataFrame, limit: int = MAX_CONFIG_ROWS) -> list[Row]:
+    """The configuration rows, brought to the driver only after their count is bounded."""
+    taken = rows.limit(limit + 1).collect()
+    if len(taken) > limit:
+        raise ConfigSizeError(f"more than {limit} configuration rows in one suite run")
+    return taken
 
 _IDENTIFIER = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
@@ -145,7 +159,7 @@ def score_all_checks(spark: SparkSession, checks: DataFrame, catalog: str, space
                      ) -> DataFrame:
     """One row per configured check: its key, name, counts and status."""
     out = []
-    for row in checks.orderBy(*CHECK_KEY).collect():
+    for row in collect_config(checks.orderBy(*CHECK_KEY)):
         s = score_check(spark, row["query"], catalog, space)
         out.append(Row(row["object_type"], row["zone"], row["check_type"], row["rank"],
                        row["check_name"], s.success_count, s.failure_count, s.validation_status))
@@ -167,7 +181,7 @@ def run_smoke_suite(spark: SparkSession, config: DataFrame, checks: DataFrame,
     plan = selected.join(named.alias("q"), list(CHECK_KEY), "left").orderBy(
         _check_type_rank(), F.col("check_type"), F.col("rank"))
     rows = []
-    for c in plan.collect():
+    for c in collect_config(plan):
         score = score_check(spark, c["query"], catalog, space)
         rows.append({
             "batch_id": run.id, "pipeline_type": c["job_type"], "object_type": c["object_type"],
