@@ -236,6 +236,53 @@ def diff_rows_strict(source: DataFrame, target: DataFrame, keys: Sequence[str])
     return counts.where(F.col("source_count") != F.col("target_count"))
 
 
+def diff_columns(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key whose copies do not pair off, the columns whose values differ, with counts.
+
+    Output: the key columns, column_name, source_only and target_only: the number of the key's
+    values in that column left over on each side after equal values pair off (columns matched by
+    name, values compared as text, NULL equal only to NULL). Only columns with a leftover appear.
+
+    No row pairs are formed: the key's values are compared per column as multisets. Keys that
+    fully pair off are removed first with a semi join, so only the rows of differing keys are
+    unpivoted to (key, column, value); each step aggregates map-side before its shuffle.
+    """
+    columns = sorted(set(source.columns) | set(target.columns))
+    values = [c for c in columns if c not in set(keys)]
+    key_cols = [F.col(f"`{k}`") for k in keys]
+
+    def side(df: DataFrame, tag: str) -> DataFrame:
+        return aligned(df, columns).select(
+            F.lit(tag).alias("side"), *key_cols,
+            fp.md5_hex(fp.strict_text(columns)).alias("row_hash"),
+            *[F.col(f"`{c}`").cast("string").alias(c) for c in values],
+        )
+
+    tagged = side(source, SOURCE).unionByName(side(target, TARGET))
+    differing = tagged.groupBy(*key_cols, "row_hash").agg(
+        F.count_if(F.col("side") == SOURCE).alias("s"),
+        F.count_if(F.col("side") == TARGET).alias("t"),
+    ).where(F.col("s") != F.col("t")).select(*keys).distinct()
+    on = [tagged[k].eqNullSafe(differing[k]) for k in keys]
+    rows = tagged.join(differing, on, "left_semi")
+    cells = rows.select(
+        "side", *key_cols,
+        F.explode(F.array(*[
+            F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").alias("value"))
+            for c in values
+        ])).alias("cell"),
+    )
+    per_value = cells.groupBy(*key_cols, "cell.column_name", "cell.value").agg(
+        F.count_if(F.col("side") == SOURCE).alias("s"),
+        F.count_if(F.col("side") == TARGET).alias("t"),
+    )
+    per_column = per_value.groupBy(*key_cols, "column_name").agg(
+        F.sum(F.greatest(F.col("s") - F.col("t"), F.lit(0))).cast("bigint").alias("source_only"),
+        F.sum(F.greatest(F.col("t") - F.col("s"), F.lit(0))).cast("bigint").alias("target_only"),
+    )
+    return per_column.where((F.col("source_only") > 0) | (F.col("target_only") > 0))
+
+
 def check_row_counts(source: DataFrame, target: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Row counts of both sides, overall (one row) or per group, and ``passed`` when equal.
 

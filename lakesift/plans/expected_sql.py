@@ -200,3 +200,25 @@ RECONCILE_LISTINGS_BY_BATCH_SQL = (
     "WHEN src = 0 AND tgt = 0 THEN 'Success: no records' "
     "WHEN m > 0 AND f > 0 THEN 'Failure: some match' "
     "ELSE 'Failure: none match' END AS validation_status, f = 0 AND m > 0 AS passed FROM b")
+
+# Column-level differences: for every key whose copies do not pair off (as in the strict
+# reconciliation), each value column's values on both sides as text, paired off per value.
+DIFF_VALUE_COLUMNS = tuple(c for c in EXPECTED_COLUMNS if c not in ("property_id", "batch_id"))
+DIFF_COLUMNS_SQL = (
+    "WITH u AS (SELECT *, 1 AS is_source FROM listing_expected UNION ALL BY NAME "
+    "SELECT * EXCLUDE (_rescued_data, record_created_filename, record_created_timestamp), "
+    f"0 AS is_source FROM ({LANDED_SINCE})), "
+    "h AS (SELECT * EXCLUDE (is_source), sum(is_source) AS s, sum(1 - is_source) AS t "
+    "FROM u GROUP BY ALL), "
+    "dk AS (SELECT DISTINCT property_id, batch_id FROM h WHERE s <> t), "
+    "d AS (SELECT u.* FROM u SEMI JOIN dk ON u.property_id IS NOT DISTINCT FROM dk.property_id "
+    "AND u.batch_id IS NOT DISTINCT FROM dk.batch_id), "
+    "v AS (SELECT property_id, batch_id, is_source, unnest(["
+    + ", ".join(f"'{c}'" for c in DIFF_VALUE_COLUMNS) + "]) AS column_name, unnest(["
+    + ", ".join(f"CAST({c} AS VARCHAR)" for c in DIFF_VALUE_COLUMNS) + "]) AS value FROM d), "
+    "pv AS (SELECT property_id, batch_id, column_name, value, sum(is_source) AS s, "
+    "sum(1 - is_source) AS t FROM v GROUP BY ALL) "
+    "SELECT property_id, batch_id, column_name, CAST(sum(greatest(s - t, 0)) AS BIGINT) AS "
+    "source_only, CAST(sum(greatest(t - s, 0)) AS BIGINT) AS target_only FROM pv "
+    "GROUP BY property_id, batch_id, column_name "
+    "HAVING sum(greatest(s - t, 0)) > 0 OR sum(greatest(t - s, 0)) > 0")

@@ -189,6 +189,13 @@ def reconcile_listings_by_batch(spark: SparkSession, root: str) -> DataFrame:
                                   landed_listings_since(spark, root), LISTING_KEY, ("batch_id",))
 
 
+def diff_columns(spark: SparkSession, root: str) -> DataFrame:
+    """For each expected listing key whose rows do not match the landed ones, the columns that
+    differ and how many values are left over on each side."""
+    return reconcile.diff_columns(load(spark, root, "listing_expected"),
+                                  landed_listings_since(spark, root), LISTING_KEY)
+
+
 def check_row_counts(spark: SparkSession, root: str) -> DataFrame:
     return reconcile.check_row_counts(load(spark, root, "listing_expected"),
                                       landed_listings_since(spark, root))

@@ -146,3 +146,44 @@ def test_grouping_outside_the_key_is_rejected(spark):
     df = spark.createDataFrame([(1, "a")], "id int, v string")
     with pytest.raises(ValueError):
         reconcile.reconcile_by(df, df, ["id"], ["v"])
+
+
+def _python_diff_columns(source, target, key, columns):
+    """Per differing key and column, the values left over on each side after pairing off."""
+    def rows_by_key(rows):
+        out = {}
+        for r in rows:
+            out.setdefault(r[key], []).append(r)
+        return out
+
+    s, t = rows_by_key(source), rows_by_key(target)
+    result = set()
+    for k in set(s) | set(t):
+        srows, trows = s.get(k, []), t.get(k, [])
+        if Counter(tuple(sorted(r.items())) for r in srows) == \
+                Counter(tuple(sorted(r.items())) for r in trows):
+            continue
+        for c in columns:
+            sv, tv = Counter(r[c] for r in srows), Counter(r[c] for r in trows)
+            s_only, t_only = sum((sv - tv).values()), sum((tv - sv).values())
+            if s_only or t_only:
+                result.add((k, c, s_only, t_only))
+    return result
+
+
+def test_diff_columns_matches_brute_force(spark):
+    # Made-up rows: NULL against '', an extra identical copy, a key on one side only.
+    schema = "id int, a string, b string"
+    source_rows = [(1, "x", "p"), (1, "x", "p"), (2, None, "q"), (3, "z", "r"), (4, "w", None)]
+    target_rows = [(1, "x", "p"), (2, "", "q"), (3, "z", "r"), (5, "v", "s"), (4, "w", None)]
+    source = spark.createDataFrame(source_rows, schema)
+    target = spark.createDataFrame(target_rows, schema)
+    got = {(r["id"], r["column_name"], r["source_only"], r["target_only"])
+           for r in reconcile.diff_columns(source, target, ["id"]).collect()}
+    def as_dicts(rows):
+        return [dict(zip(("id", "a", "b"), r)) for r in rows]
+
+    expected = _python_diff_columns(as_dicts(source_rows), as_dicts(target_rows), "id", ("a", "b"))
+    assert got == expected
+    assert (1, "a", 1, 0) in got and (2, "a", 1, 1) in got and (5, "b", 0, 1) in got
+    assert not any(k in (3, 4) for k, *_ in got)
