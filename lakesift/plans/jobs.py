@@ -339,11 +339,18 @@ def load_comparison_pair(spark: SparkSession, root: str, batch_id: int = 2025240
 
 
 def regression_suite(spark: SparkSession, root: str, run: Run | None = None,
-                     scope: dict | None = None) -> DataFrame:
+                     scope: dict | None = None, strict: bool = False) -> DataFrame:
     scope = scope or {"environment": "dev", "space": "feature", "object_type": "re", "zone": "raw"}
     return regression.run_regression_suite(
         spark, load(spark, root, "regression_config"), scope, run or STANDARD_RUN,
-        regression.folder_resolver(spark, root))
+        regression.folder_resolver(spark, root), strict=strict)
+
+
+def regression_suite_strict(spark: SparkSession, root: str, run: Run | None = None,
+                            scope: dict | None = None) -> DataFrame:
+    """The regression suite with strict value comparisons: duplicate copies and NULL against ''
+    count as failures instead of passing unnoticed."""
+    return regression_suite(spark, root, run, scope, strict=True)
 
 
 # Synthetic data
