@@ -222,3 +222,13 @@ DIFF_COLUMNS_SQL = (
     "source_only, CAST(sum(greatest(t - s, 0)) AS BIGINT) AS target_only FROM pv "
     "GROUP BY property_id, batch_id, column_name "
     "HAVING sum(greatest(s - t, 0)) > 0 OR sum(greatest(t - s, 0)) > 0")
+
+# Freshness of the newest batch per dataset at 2025-07-05 00:00 UTC, limit 72 hours.
+CHECK_BATCH_FRESHNESS_SQL = " UNION ALL ".join(
+    f"SELECT '{dataset}' AS dataset, b AS batch_id, t AS newest_record_timestamp, "
+    "(epoch_us(TIMESTAMPTZ '2025-07-05 00:00:00+00') - epoch_us(t)) / 3.6e9 AS age_hours, "
+    "CASE WHEN t IS NOT NULL AND (epoch_us(TIMESTAMPTZ '2025-07-05 00:00:00+00') - epoch_us(t)) "
+    "/ 3.6e9 <= 72.0 THEN 'Pass' ELSE 'Fail' END AS status FROM (SELECT b, (SELECT "
+    f"max(record_created_timestamp) FROM {table} WHERE batch_id = b) AS t FROM "
+    f"(SELECT max(batch_id) AS b FROM {table}))"
+    for dataset, table in (("contact", "contact_batches"), ("real_estate", "listing_batches")))

@@ -275,6 +275,23 @@ def smoke_suite_contacts(spark: SparkSession, root: str, run: Run | None = None,
     return _smoke(spark, root, SCOPE_CONTACTS, run, report_table)
 
 
+# As-of instant and age limit of the freshness check.
+FRESHNESS_AS_OF = dt.datetime(2025, 7, 5, tzinfo=dt.timezone.utc)
+FRESHNESS_MAX_AGE_HOURS = 72.0
+
+
+def check_batch_freshness(spark: SparkSession, root: str, as_of: dt.datetime = FRESHNESS_AS_OF,
+                          max_age_hours: float = FRESHNESS_MAX_AGE_HOURS) -> DataFrame:
+    """Per dataset, whether its newest batch carries a record no older than the limit: a
+    pipeline that stopped landing batches is caught before stale data is validated."""
+    frames = [
+        checks.check_freshness(load(spark, root, table), as_of, max_age_hours)
+        .select(F.lit(dataset).alias("dataset"), "*")
+        for dataset, table in (("contact", "contact_batches"), ("real_estate", "listing_batches"))
+    ]
+    return frames[0].unionByName(frames[1])
+
+
 def quality_gate(spark: SparkSession, root: str) -> DataFrame:
     return smoke.quality_gate(load(spark, root, "validation_log"))
 
