@@ -10,20 +10,25 @@ from pyspark.sql import SparkSession
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 # Largest method, in bytes of bytecode, that HotSpot compiles by default (DontCompileHugeMethods).
 JIT_METHOD_LIMIT = 8000
+# Tells the scratch folders of this process apart from those of any other.
+_PROCESS = uuid.uuid4().hex[:8]
 
 
 def shared_dir(spark: SparkSession) -> str:
     """Return the cluster-wide shared folder named by ``spark.checkpoint.dir``.
 
     Intermediate tables and lineage cuts go there so that every executor can reach them and a
-    lost executor does not lose them. When the session names none, a folder under the SQL
-    warehouse (shared storage on a cluster) is chosen once and recorded in the session, so every
-    later job of the session uses the same place.
+    lost executor does not lose them. A local session that names none gets a folder under its SQL
+    warehouse, recorded so that every later job uses the same place; on a cluster that folder may
+    be one machine's disk, so the setting is required there.
     """
     value = spark.conf.get(CHECKPOINT_DIR_KEY, None) or spark.sparkContext.getConf().get(
         CHECKPOINT_DIR_KEY, None
     )
     if not value:
+        master = spark.sparkContext.master
+        if not (master == "local" or master.startswith("local[")):
+            raise ValueError(f"Set {CHECKPOINT_DIR_KEY} to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
         value = f"{warehouse}/_lakesift_scratch"
         spark.conf.set(CHECKPOINT_DIR_KEY, value)
@@ -33,8 +38,17 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def new_scratch_path(spark: SparkSession, label: str) -> str:
-    """A fresh, unique folder path under the shared folder (not created yet)."""
-    return f"{shared_dir(spark)}/lakesift-{label}-{uuid.uuid4().hex[:12]}"
+    """A fresh, unique folder path under the shared folder (not created yet).
+
+    Whatever is written there is removed when the session's JVM ends.
+    """
+    own = f"{shared_dir(spark)}/lakesift-{spark.sparkContext.applicationId}-{_PROCESS}"
+    folder = spark._jvm.org.apache.hadoop.fs.Path(own)
+    files = folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    # Only a folder that exists can be marked for removal.
+    files.mkdirs(folder)
+    files.deleteOnExit(folder)
+    return f"{own}/{label}-{uuid.uuid4().hex[:12]}"
 
 
 def build_session(app_name: str = "lakesift", master: str | None = None,
