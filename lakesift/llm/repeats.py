@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -26,9 +27,11 @@ from lakesift.llm.texts import stored
 
 LENGTH = 50
 ANCHOR_BYTES = 16
-# Bytes whose windows are looked at together, and parts into which a task deals its runs.
+# Bytes whose windows are looked at together, and rows whose runs are dealt out together.
 BLOCK_BYTES = 1 << 20
-BUCKETS = 256
+ROWS_AT_ONCE = 2000
+# Anchors are dealt out by 2**8 to 2**16 buckets.
+BUCKET_BITS = range(8, 17)
 
 _random = np.random.default_rng(50)
 BYTE_CODES = _random.integers(0, 1 << 64, 256, np.uint64)
@@ -116,20 +119,20 @@ def _blocks(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarra
         yield data[start:stop], row, np.arange(start, stop) - bounds[row], bounds[row + 1] - start
 
 
-def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _scan(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[pa.RecordBatch]:
     """Runs of all texts (columns id, tag, text), packed by bucket of their anchor.
 
-    Of equal runs in a batch only the one of the smallest document goes to the anchor's bucket.
+    Of equal runs found together only the one of the smallest document goes to the anchor's bucket.
     The others are known to be covered and go to buckets by document, marked by a negative
     bucket, so copies of one text do not pile up in a few buckets.
     """
-    for batch in batches:
+    for batch in (b.slice(i, ROWS_AT_ONCE) for b in batches for i in range(0, b.num_rows, ROWS_AT_ONCE)):
         found = []
         ids, tags = (batch.column(i).to_numpy(zero_copy_only=False) for i in range(2))
         for data, row, offset, ends in _blocks(batch.column(2)):
             starts, counts, anchors, hashes = window_runs(data, ends)
             rows = np.zeros(len(starts), RUN)
-            buckets = (anchors >> np.uint64(56)).astype(np.int64)
+            buckets = (anchors >> np.uint64(64 - bits)).astype(np.int64)
             rows["name"] = anchors << np.uint64(8) >> np.uint64(32) << np.uint64(32) | hashes >> np.uint64(32)
             rows["rest"] = hashes >> np.uint64(24) & np.uint64(255)
             rows["id"], rows["tag"] = ids[row[starts]], tags[row[starts]]
@@ -141,7 +144,7 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         order = np.lexsort((rows["id"], rows["rest"], rows["name"], buckets))
         buckets, rows = buckets[order], rows[order]
         covered = _later(rows, buckets)
-        buckets = np.where(covered, -1 - (rows["id"] & (BUCKETS - 1)), buckets)
+        buckets = np.where(covered, -1 - (rows["id"] & ((1 << bits) - 1)), buckets)
         order = np.lexsort((rows["start"], rows["tag"], rows["id"], buckets))
         buckets, rows = buckets[order], rows[order]
         cuts = np.flatnonzero(np.diff(buckets, prepend=buckets[0] - 1))
@@ -159,7 +162,7 @@ def _later(rows: np.ndarray, buckets: np.ndarray) -> np.ndarray:
     return rows["id"] > least
 
 
-def _match_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _match_runs(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[pa.RecordBatch]:
     """Covered runs as spans, and runs that may share windows with others of their anchor."""
     held: dict[int, list[np.ndarray]] = {}
     for batch in batches:
@@ -176,7 +179,7 @@ def _match_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if covered.any():
             yield _spans(rows[covered])
         rows = rows[~covered]
-        anchors = (rows["name"] >> np.uint64(32)).astype(np.int64) | bucket << 32
+        anchors = (rows["name"] >> np.uint64(32)).astype(np.int64) | bucket >> (bits - 8) << 32
         first = np.flatnonzero(np.diff(anchors, prepend=-1))
         sizes = np.diff(np.append(first, len(rows)))
         # An anchor in one document only has nothing to share.
@@ -247,8 +250,10 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     and text. Spans of a document may overlap.
     """
     span = "id bigint, tag bigint, start bigint, stop bigint"
-    runs = docs.select("id", "tag", "text").mapInArrow(_scan, "bucket int, runs binary").repartition("bucket")
-    found = runs.mapInArrow(_match_runs, f"{span}, anchor bigint")
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bits = min(max((4 * partitions).bit_length(), BUCKET_BITS[0]), BUCKET_BITS[-1])
+    runs = docs.select("id", "tag", "text").mapInArrow(partial(_scan, bits=bits), "bucket int, runs binary")
+    found = runs.repartition("bucket").mapInArrow(partial(_match_runs, bits=bits), f"{span}, anchor bigint")
     found = stored(found, "repeated-runs")
     open_runs = found.where("anchor is not null").groupBy("id", "tag").agg(
         F.collect_list(F.struct("start", "stop", "anchor")).alias("runs"))
@@ -291,14 +296,17 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     same id never take bytes from each other; rows without an id keep all their bytes and take
     none from others.
     """
-    own = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(id_col).alias("shown"),
-                      F.col(text_col).alias("text"))
+    own = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
     repeated = own.groupBy("id").count().where("count > 1 and id is not null").limit(1).count()
     own = own.withColumn("tag", F.xxhash64("text") if repeated else F.lit(0).cast("bigint"))
-    spans = repeated_spans(own.where("id is not null").select("id", "tag", "text")).groupBy("id", "tag").agg(
-        F.collect_list(F.struct("start", "stop")).alias("spans"))
-    return own.join(spans, ["id", "tag"], "left").select(
-        F.col("shown").alias(id_col),
+    # The same rows and columns as those that are searched, so that texts are shuffled once.
+    known = own.where("id is not null").select("id", "tag", "text")
+    spans = repeated_spans(known).groupBy("id", "tag").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
+    nameless = own.where("id is null").select(
+        "id", "text", F.lit(None).cast("array<struct<start:bigint,stop:bigint>>").alias("spans"))
+    cut = known.join(spans, ["id", "tag"], "left").select("id", "text", "spans").union(nameless)
+    result = arrow_udf(_without_spans, "struct<n_removed:bigint,n_spans:bigint,kept_sha256:string>")
+    return cut.select(
+        F.col("id").cast(docs.schema[id_col].dataType).alias(id_col),
         F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes"),
-        arrow_udf(_without_spans, "struct<n_removed:bigint,n_spans:bigint,kept_sha256:string>")(
-            "text", "spans").alias("result")).select(id_col, "n_bytes", "result.*")
+        result("text", "spans").alias("result")).select(id_col, "n_bytes", "result.*")
