@@ -87,7 +87,8 @@ def window_runs(data: np.ndarray, ends: np.ndarray, length: int = LENGTH) -> tup
     counts = np.diff(np.append(starts, n))
     keep = whole[starts]
     starts, counts = starts[keep], counts[keep]
-    return starts, counts, least[starts], rolling.slices(starts, starts + counts + length - 1)
+    # Smallest hashes are all small numbers; mixed again they fill the range evenly.
+    return starts, counts, _mix(least[starts]), rolling.slices(starts, starts + counts + length - 1)
 
 
 def _pack(rows: np.ndarray) -> bytes:
