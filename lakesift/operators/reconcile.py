@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 from lakesift.functions import fingerprint as fp
 
+# Largest number of copies of one pair listed from one row.
+COPY_CHUNK = 1 << 16
 SOURCE, TARGET = "source", "target"
 
 
@@ -189,12 +191,14 @@ def diff_rows(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> Data
     Pairs with both sides come from an inner join (which adaptive execution can split when one
     key is skewed); one-sided rows come from anti joins against the other side's keys.
     """
-    s = (row_fingerprint(source, keys).groupBy("key_text", "row_hash").count()
-         .select(F.col("key_text").alias("source_key"), F.col("row_hash").alias("source_hash"),
-                 F.col("count").alias("sn")))
-    t = (row_fingerprint(target, keys).groupBy("key_text", "row_hash").count()
-         .select(F.col("key_text").alias("target_key"), F.col("row_hash").alias("target_hash"),
-                 F.col("count").alias("tn")))
+    tagged = row_fingerprint(source, keys).select("key_text", "row_hash", F.lit(SOURCE).alias("side")).unionByName(
+        row_fingerprint(target, keys).select("key_text", "row_hash", F.lit(TARGET).alias("side")))
+    counts = tagged.groupBy("key_text", "row_hash").agg(
+        F.count_if(F.col("side") == SOURCE).alias("sn"), F.count_if(F.col("side") == TARGET).alias("tn"))
+    s = counts.where("sn > 0").select(F.col("key_text").alias("source_key"),
+                                      F.col("row_hash").alias("source_hash"), "sn")
+    t = counts.where("tn > 0").select(F.col("key_text").alias("target_key"),
+                                      F.col("row_hash").alias("target_hash"), "tn")
     both = s.join(t, (s["source_key"] == t["target_key"])
                   & (s["source_hash"] != t["target_hash"]), "inner").select(
         "source_key", "target_key", "source_hash", "target_hash",
@@ -207,10 +211,14 @@ def diff_rows(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> Data
         F.lit(None).cast("string").alias("source_hash"), "target_hash",
         F.col("tn").alias("copies"))
     differing = both.unionByName(source_only).unionByName(target_only)
-    return differing.select(
-        "source_key", "target_key", "source_hash", "target_hash",
-        F.explode(F.sequence(F.lit(1).cast("long"), F.col("copies"))).alias("_copy"),
-    ).drop("_copy")
+    # Copies are restored in chunks that are spread over tasks, so neither a row nor a task holds
+    # all copies of a pair.
+    columns = ["source_key", "target_key", "source_hash", "target_hash"]
+    chunks = differing.select(*columns, "copies", F.explode(F.sequence(
+        F.lit(0).cast("long"), F.floor((F.col("copies") - 1) / COPY_CHUNK))).alias("chunk"))
+    chunks = chunks.repartition("source_hash", "target_hash", "chunk")
+    size = F.least(F.lit(COPY_CHUNK).cast("long"), F.col("copies") - F.col("chunk") * COPY_CHUNK)
+    return chunks.select(*columns, F.explode(F.sequence(F.lit(1).cast("long"), size))).select(*columns)
 
 
 def diff_rows_strict(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:

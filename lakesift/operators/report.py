@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -143,7 +142,8 @@ def count_results(report: DataFrame) -> DataFrame:
     return rows.select(
         "batch_id",
         F.lit("row_count").alias("result_type"),
-        F.concat_ws(".", "target_database", "target_tablename").alias("object_type"),
+        F.when(F.col("target_tablename").isNotNull(), F.concat_ws(".", "target_database", "target_tablename"))
+        .alias("object_type"),
         F.col("target_database").alias("data_group"),
         F.concat_ws(" vs ", F.coalesce("source_tablename", F.lit("")),
                     F.coalesce("target_tablename", F.lit(""))).alias("scenario"),
@@ -166,15 +166,6 @@ def count_summary(results: DataFrame) -> DataFrame:
     ).orderBy("scenario")
 
 
-def empty_report(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], REPORT_SCHEMA)
-
-
 def append_report(report: DataFrame, location: str) -> None:
     """Append report rows to the report table in one write."""
     report.select(*REPORT_COLUMNS).write.mode("append").parquet(location)
-
-
-def fields_from(mapping: Mapping[str, object], **renames: str) -> dict[str, object]:
-    """Report fields taken from a config record: {report_field: mapping[config_field]}."""
-    return {report_field: mapping.get(config_field) for report_field, config_field in renames.items()}

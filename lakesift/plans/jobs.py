@@ -143,10 +143,6 @@ def _promote(spark, root, raw_name, dataset, batch_id, warehouse):
     return zones.promote_silver(spark, tables.bronze, tables.silver, chosen)
 
 
-def clean_landed_contacts(df: DataFrame) -> DataFrame:
-    return cleanse.clean_landed_contacts(df)
-
-
 # Reconciliation
 
 def composite_key(spark: SparkSession, root: str) -> DataFrame:
@@ -372,13 +368,12 @@ def regression_suite_strict(spark: SparkSession, root: str, run: Run | None = No
 
 # Synthetic data
 
-def _vocabulary(spark: SparkSession, root: str) -> dict[str, list[str]]:
-    contacts, listings = load(spark, root, "contact_batches"), load(spark, root, "listing_batches")
-    vocab = {}
-    for column in synth.PROFILE_VOCABULARY:
-        source = contacts if column in contacts.columns else listings
-        vocab[column] = synth.category_values(source, column)
-    return vocab
+def _vocabulary(spark: SparkSession, root: str) -> DataFrame:
+    """The categorical values that occur in the landed tables, written down once."""
+    tables = [load(spark, root, name) for name in ("contact_batches", "listing_batches")]
+    path = new_scratch_path(spark, "vocabulary")
+    synth.numbered_values(tables, synth.PROFILE_VOCABULARY).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def generate_profiles(spark: SparkSession, root: str, n: int = 1_000_000, seed: int = 42,
@@ -417,7 +412,3 @@ def inject_special_chars(spark: SparkSession, root: str, seed: int = 42) -> Data
 def derive_contact_handles(spark: SparkSession, root: str) -> DataFrame:
     return synth.derive_contact_handles(load(spark, root, "contact_batches")).select(
         "profile_id", "batch_id", "handle", "url_path")
-
-
-def read_zone(spark: SparkSession, table: str) -> DataFrame:
-    return read_table(spark, table)

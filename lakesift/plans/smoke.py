@@ -16,27 +16,14 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from lakesift.functions.status import is_passing
+from lakesift.operators.batches import BATCH_COLUMN
 from lakesift.operators.report import REPORT_SCHEMA, Run, error_class, failed_status
 from lakesift.sources.files import CONTACT_EXTRACT_SCHEMA, read_delimited
+from lakesift.sources.tables import stored_schema
 
 SCOPE_FIELDS = ("environment", "space", "object_type", "zone")
 CHECK_TYPE_ORDER = ("software", "data_quality")
 CHECK_KEY = ("object_type", "zone", "check_type", "rank")
-# Most configuration rows one suite run takes; each row becomes its own Spark job.
-MAX_CONFIG_ROWS = 10_000
-
-
-class ConfigSizeError(ValueError):
-    """A suite was handed more configuration rows than it runs in one go."""
-
-
-def collect_config(rows: DataFrame, limit: int = MAX_CONFIG_ROWS) -> list[Row]:
-    """The configuration rows, brought to the driver only after their count is bounded."""
-    taken = rows.limit(limit + 1).collect()
-    if len(taken) > limit:
-        raise ConfigSizeError(f"more than {limit} configuration rows in one suite run")
-    return taken
-
 _IDENTIFIER = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
 
@@ -91,14 +78,26 @@ def render_check_sql(sql: str, catalog: str, space: str) -> str:
 
 def register_tables(spark: SparkSession, locations: Mapping[str, str], space: str,
                     catalog: str = "spark_catalog") -> None:
-    """Expose Parquet locations as external tables ``catalog.space.<name>`` (metadata only)."""
+    """Expose Parquet locations as external tables ``catalog.space.<name>`` (metadata only).
+
+    A zone table is declared with its recorded columns and its batch partitions, so checks see
+    every batch and every column.
+    """
     db = f"{quote_identifier(catalog)}.{quote_identifier(space)}"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
     for name, location in locations.items():
         full = f"{db}.{quote_identifier(name)}"
         spark.sql(f"DROP TABLE IF EXISTS {full}")
         escaped = location.replace("\\", "\\\\").replace("'", "\\'")
-        spark.sql(f"CREATE TABLE {full} USING parquet LOCATION '{escaped}'")
+        schema = stored_schema(spark, location)
+        if schema is None:
+            spark.sql(f"CREATE TABLE {full} USING parquet LOCATION '{escaped}'")
+            continue
+        fields = [f for f in schema.fields if f.name != BATCH_COLUMN]
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
+        spark.sql(f"CREATE TABLE {full} ({columns}, {BATCH_COLUMN} INT) USING parquet "
+                  f"PARTITIONED BY ({BATCH_COLUMN}) LOCATION '{escaped}'")
+        spark.sql(f"MSCK REPAIR TABLE {full}")
 
 
 def find_check_sql(checks: DataFrame, object_type: str, zone: str, check_type: str,
@@ -159,7 +158,7 @@ def score_all_checks(spark: SparkSession, checks: DataFrame, catalog: str, space
                      ) -> DataFrame:
     """One row per configured check: its key, name, counts and status."""
     out = []
-    for row in collect_config(checks.orderBy(*CHECK_KEY)):
+    for row in checks.orderBy(*CHECK_KEY).toLocalIterator():
         s = score_check(spark, row["query"], catalog, space)
         out.append(Row(row["object_type"], row["zone"], row["check_type"], row["rank"],
                        row["check_name"], s.success_count, s.failure_count, s.validation_status))
@@ -181,7 +180,7 @@ def run_smoke_suite(spark: SparkSession, config: DataFrame, checks: DataFrame,
     plan = selected.join(named.alias("q"), list(CHECK_KEY), "left").orderBy(
         _check_type_rank(), F.col("check_type"), F.col("rank"))
     rows = []
-    for c in collect_config(plan):
+    for c in plan.toLocalIterator():
         score = score_check(spark, c["query"], catalog, space)
         rows.append({
             "batch_id": run.id, "pipeline_type": c["job_type"], "object_type": c["object_type"],
@@ -212,7 +211,7 @@ def quality_gate(report: DataFrame) -> DataFrame:
 
 def enforce_gate(gate: DataFrame) -> None:
     """Raise :class:`QualityGateError` when any run of ``gate`` is blocked."""
-    blocked = gate.where("blocked").select("batch_id", "hard_failures").limit(20).collect()
+    blocked = gate.where("blocked").select("batch_id", "hard_failures").orderBy("batch_id").collect()
     if blocked:
         detail = ", ".join(f"{r['batch_id']}: {r['hard_failures']} hard failure(s)" for r in blocked)
         raise QualityGateError(f"quality gate blocked the job ({detail})")

@@ -18,8 +18,10 @@ from lakesift.operators import cleanse
 from lakesift.operators.batches import BATCH_COLUMN, filter_batch
 from lakesift.operators.report import Run, append_report
 from lakesift.plans import smoke
-from lakesift.sources import fs, landing
-from lakesift.sources.tables import read_table, replace_batch, replace_batches
+from lakesift.sources import landing
+from lakesift.sources.tables import (
+    completed_batches, finish_batches, read_table, replace_batch, replace_batches, start_batches,
+)
 
 CLEANSERS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "listing": cleanse.clean_listings,
@@ -65,7 +67,9 @@ def clean_bronze(spark: SparkSession, raw_table: str, bronze_table: str, dataset
 def promote_silver(spark: SparkSession, bronze_table: str, silver_table: str,
                    batch_id: int) -> DataFrame:
     """Copy one bronze batch unchanged into silver; other silver batches are untouched."""
+    start_batches(spark, silver_table, [batch_id])
     replace_batch(batch_of(spark, bronze_table, batch_id), silver_table, batch_id)
+    finish_batches(spark, silver_table, [batch_id])
     return batch_of(spark, silver_table, batch_id)
 
 
@@ -107,25 +111,18 @@ def run_batch(spark: SparkSession, dataset: str, landing_root: str, tables: Zone
     return BatchRun(silver, chosen, written, gate)
 
 
-def completed_batches(spark: SparkSession, table: str) -> set[int]:
-    """Batches whose partition is present in ``table`` (partitions appear only on commit)."""
-    done = set()
-    for name in fs.list_dirs(spark, table):
-        if name.startswith(f"{BATCH_COLUMN}=") and name.split("=", 1)[1].isdigit():
-            done.add(int(name.split("=", 1)[1]))
-    return done
-
-
 def process_batches(spark: SparkSession, dataset: str, landing_root: str, tables: ZoneTables,
                     batch_ids) -> None:
     """Raw, bronze and silver for several batches: one write per zone, each replacing exactly
     the partitions of those batches."""
     ids = sorted(batch_ids)
-    replace_batches(landing.read_batches(spark, landing_root, ids), tables.raw)
+    start_batches(spark, tables.silver, ids)
+    replace_batches(landing.read_batches(spark, landing_root, ids), tables.raw, ids)
     raw = read_table(spark, tables.raw).where(F.col(BATCH_COLUMN).isin(ids))
-    replace_batches(CLEANSERS[dataset](raw), tables.bronze)
+    replace_batches(CLEANSERS[dataset](raw), tables.bronze, ids)
     bronze = read_table(spark, tables.bronze).where(F.col(BATCH_COLUMN).isin(ids))
-    replace_batches(bronze, tables.silver)
+    replace_batches(bronze, tables.silver, ids)
+    finish_batches(spark, tables.silver, ids)
 
 
 def backfill(spark: SparkSession, dataset: str, landing_root: str, tables: ZoneTables,
@@ -133,8 +130,8 @@ def backfill(spark: SparkSession, dataset: str, landing_root: str, tables: ZoneT
     """Process every landing batch not yet in silver, in ascending batch id.
 
     Batches go through the zones ``chunk`` at a time (all at once by default), one distributed
-    write per zone and chunk. Resumable: a batch counts as done only once its silver partition
-    is committed, and redoing a half-finished batch replaces its partitions, so stopping
+    write per zone and chunk. Resumable: a batch counts as done only once its silver rows are
+    written to their end, and redoing a half-finished batch replaces its partitions, so stopping
     anywhere and starting again gives the same tables. ``stop_after`` processes at most that
     many batches. Returns the whole silver table.
     """

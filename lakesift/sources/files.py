@@ -79,7 +79,10 @@ def split_malformed(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     the corrupt column; the side output holds the raw text of the malformed lines.
     """
     rows = df.drop(CORRUPT_COLUMN)
-    bad = df.where(F.col(CORRUPT_COLUMN).isNotNull()).select(CORRUPT_COLUMN)
+    # Spark refuses text scans that need nothing but the corrupt column, so the filter looks at the
+    # data columns too; a length is never negative.
+    data = F.concat_ws("", *[F.col(f"`{c}`").cast("string") for c in rows.columns])
+    bad = df.where(F.col(CORRUPT_COLUMN).isNotNull() & (F.length(data) >= 0)).select(CORRUPT_COLUMN)
     return rows, bad
 
 

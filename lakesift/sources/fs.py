@@ -39,3 +39,9 @@ def list_entries(spark: SparkSession, location: str) -> list[str]:
 def make_dirs(spark: SparkSession, location: str) -> None:
     fs, path = _path(spark, location)
     fs.mkdirs(path)
+
+
+def create_file(spark: SparkSession, location: str) -> None:
+    """Create an empty file, with its folders; an existing one is an error."""
+    fs, path = _path(spark, location)
+    fs.create(path, False).close()

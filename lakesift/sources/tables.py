@@ -3,7 +3,9 @@
 Layout of a table folder::
 
     <table>/batch_id=<id>/part-*.parquet   data, one folder per batch
-    <table>/_columns/                      an empty Parquet dataset holding the table schema
+    <table>/_columns/<n>/                  empty Parquet datasets holding the table schema; the
+                                           newest complete one counts
+    <table>/_journal/<id>.<n>.{started,done}  attempts at writing a batch
 
 ``_columns`` records the table's columns in first-seen order. Readers scan the data under that
 schema, so a column added by a later batch reads NULL in older batches without a footer-merging
@@ -15,7 +17,7 @@ Plain Parquet has no transactions: one writer per table is assumed.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +27,7 @@ from lakesift.operators.batches import BATCH_COLUMN
 from lakesift.sources import fs
 
 SCHEMA_FOLDER = "_columns"
+JOURNAL_FOLDER = "_journal"
 
 
 class SchemaConflictError(ValueError):
@@ -37,10 +40,15 @@ def _is_path(table: str) -> bool:
 
 def stored_schema(spark: SparkSession, table: str) -> StructType | None:
     """The recorded table schema, or None when the table does not exist yet."""
-    location = f"{table.rstrip('/')}/{SCHEMA_FOLDER}"
-    if not fs.exists(spark, location):
-        return None
-    return spark.read.parquet(location).schema
+    version = _schema_version(spark, table)
+    return spark.read.parquet(f"{table.rstrip('/')}/{SCHEMA_FOLDER}/{version}").schema if version else None
+
+
+def _schema_version(spark: SparkSession, table: str) -> int:
+    """Number of the newest schema that was written to its end; 0 without any."""
+    base = f"{table.rstrip('/')}/{SCHEMA_FOLDER}"
+    versions = sorted((int(n) for n in fs.list_dirs(spark, base) if n.isdigit()), reverse=True)
+    return next((v for v in versions if fs.exists(spark, f"{base}/{v}/_SUCCESS")), 0)
 
 
 def _save_schema(spark: SparkSession, table: str, schema: StructType,
@@ -49,8 +57,9 @@ def _save_schema(spark: SparkSession, table: str, schema: StructType,
     if current is not None and [(f.name, f.dataType) for f in current.fields] == [
             (f.name, f.dataType) for f in schema.fields]:
         return
-    location = f"{table.rstrip('/')}/{SCHEMA_FOLDER}"
-    spark.createDataFrame([], schema).coalesce(1).write.mode("overwrite").parquet(location)
+    base = f"{table.rstrip('/')}/{SCHEMA_FOLDER}"
+    version = max((int(n) for n in fs.list_dirs(spark, base) if n.isdigit()), default=0) + 1
+    spark.createDataFrame([], schema).coalesce(1).write.parquet(f"{base}/{version}")
 
 
 def evolve_schema(current: StructType | None, incoming: StructType) -> StructType:
@@ -123,10 +132,42 @@ def replace_batch(df: DataFrame, table: str, batch_id: int) -> None:
     _save_schema(spark, table, schema, current)
 
 
-def replace_batches(df: DataFrame, table: str) -> None:
+def start_batches(spark: SparkSession, table: str, batch_ids: Iterable[int]) -> None:
+    """Note in the table's journal that these batches are about to be written."""
+    attempts = _attempts(spark, table)
+    for batch in batch_ids:
+        attempt = attempts.get(batch, (0, 0))[0] + 1
+        fs.create_file(spark, f"{table.rstrip('/')}/{JOURNAL_FOLDER}/{batch}.{attempt}.started")
+
+
+def finish_batches(spark: SparkSession, table: str, batch_ids: Iterable[int]) -> None:
+    """Note that the latest attempt at these batches was written to its end."""
+    attempts = _attempts(spark, table)
+    for batch in batch_ids:
+        fs.create_file(spark, f"{table.rstrip('/')}/{JOURNAL_FOLDER}/{batch}.{attempts[batch][0]}.done")
+
+
+def _attempts(spark: SparkSession, table: str) -> dict[int, tuple[int, int]]:
+    """Per batch the number of the latest attempt that was started, and that was done."""
+    found: dict[int, tuple[int, int]] = {}
+    for name in fs.list_entries(spark, f"{table.rstrip('/')}/{JOURNAL_FOLDER}"):
+        batch, attempt, state = name.split(".")
+        started, done = found.get(int(batch), (0, 0))
+        found[int(batch)] = ((max(started, int(attempt)), done) if state == "started"
+                             else (started, max(done, int(attempt))))
+    return found
+
+
+def completed_batches(spark: SparkSession, table: str) -> set[int]:
+    """Batches whose latest attempt was written to its end, with or without rows."""
+    return {batch for batch, (started, done) in _attempts(spark, table).items() if done == started}
+
+
+def replace_batches(df: DataFrame, table: str, batch_ids: Iterable[int] = ()) -> None:
     """Write ``df`` (any number of batches) replacing exactly the batch partitions it holds.
 
-    Dynamic partition overwrite: one distributed write, partitions not present in ``df`` stay.
+    Dynamic partition overwrite: one distributed write, partitions not present in ``df`` stay,
+    except that those of ``batch_ids`` without a row any more are emptied.
     """
     spark = df.sparkSession
     current = stored_schema(spark, table)
@@ -135,3 +176,10 @@ def replace_batches(df: DataFrame, table: str) -> None:
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(BATCH_COLUMN).parquet(table))
     _save_schema(spark, table, schema, current)
+    wanted = {int(b) for b in batch_ids} & {
+        int(n.split("=", 1)[1]) for n in fs.list_dirs(spark, table) if n.startswith(f"{BATCH_COLUMN}=")}
+    if wanted:
+        filled = {r[0] for r in df.where(F.col(BATCH_COLUMN).isin(sorted(wanted))).select(BATCH_COLUMN)
+                  .distinct().collect()}
+        for batch in sorted(wanted - filled):
+            replace_batch(df.limit(0), table, batch)

@@ -16,12 +16,15 @@ from pyspark.sql.types import StructType
 
 from lakesift.operators.batches import BATCH_COLUMN
 
+# Longer than any file has existed, so that none is skipped for being older than the newest one.
+MAX_FILE_AGE = "100000d"
+
 
 def landing_stream(spark: SparkSession, landing_root: str, schema: StructType,
                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming rows of every Parquet file under ``<root>/<batch id>/``, with ``batch_id``."""
     data_schema = StructType([f for f in schema.fields if f.name != BATCH_COLUMN])
-    reader = spark.readStream.schema(data_schema).option("maxFileAge", "3650d")
+    reader = spark.readStream.schema(data_schema).option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(int(max_files_per_trigger)))
     rows = reader.parquet(f"{landing_root.rstrip('/')}/*/")

@@ -187,3 +187,9 @@ def test_diff_columns_matches_brute_force(spark):
     assert got == expected
     assert (1, "a", 1, 0) in got and (2, "a", 1, 1) in got and (5, "b", 0, 1) in got
     assert not any(k in (3, 4) for k, *_ in got)
+
+
+def test_diff_rows_lists_a_key_with_very_many_pairs(spark):
+    left = spark.range(50_000).selectExpr("1 as id", "'a' as v")
+    right = spark.range(50_000).selectExpr("1 as id", "'b' as v")
+    assert len(reconcile.diff_rows(left, right, ["id"]).limit(10).collect()) == 10
