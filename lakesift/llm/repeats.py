@@ -71,7 +71,7 @@ def window_runs(data: np.ndarray, ends: np.ndarray, length: int = LENGTH) -> tup
     """
     n = len(data) - length + 1
     if n <= 0:
-        return tuple(np.zeros(0, np.int64) for _ in range(4))
+        return tuple(np.zeros(0, kind) for kind in (np.int64, np.int64, np.uint64, np.uint64))
     rolling = RollingHash(data)
     width = min(ANCHOR_BYTES, length)
     at = np.arange(len(data) - width + 1)
@@ -138,7 +138,8 @@ def _scan(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[pa.RecordBat
             rows["rest"] = hashes >> np.uint64(24) & np.uint64(255)
             rows["id"], rows["tag"] = ids[row[starts]], tags[row[starts]]
             rows["start"], rows["count"] = offset[starts], counts
-            found.append((buckets, rows))
+            if len(rows):
+                found.append((buckets, rows))
         if not found:
             continue
         buckets, rows = (np.concatenate(part) for part in zip(*found))
