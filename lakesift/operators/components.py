@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakesift.llm.texts import stored
+from lakesift.session import stored
 
 
 def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
