@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from lakesift.llm.texts import held_out, stored, text_runs
+from lakesift.llm.texts import held_out, text_runs
+from lakesift.session import stored
 
 # Labelled documents used for fitting at most, chosen by a hash of their ids.
 TRAINING_ROWS = 50_000

@@ -10,8 +10,6 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakesift.session import new_scratch_path
-
 # Bytes of text that a worker turns into Python objects at a time.
 RUN_BYTES = 1 << 20
 # Derived tables are broadcast up to this many rows and shuffled beyond.
@@ -42,17 +40,6 @@ def held_out(id_column: Column | str) -> Column:
     return F.coalesce(F.crc32(column.cast("string")) % 5 == 0, F.lit(False))
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` to shared scratch storage and read it back.
-
-    The stored copy is computed once however often it is used, and a lost executor costs only
-    the tasks that it was running.
-    """
-    path = new_scratch_path(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def broadcast_small(df: DataFrame) -> DataFrame:
     """Mark a stored table of short rows for broadcasting if it has few enough of them."""
     return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass
 from html import unescape
 
 import pyarrow as pa
@@ -18,7 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from lakesift.llm.texts import broadcast_small, stored, text_runs
+from lakesift.llm.texts import broadcast_small, text_runs
+from lakesift.session import stored
 
 TAG = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -47,21 +49,37 @@ LEAST_PAGES = 10
 LEAST_SHARE = 0.5
 
 
+@dataclass
+class OpenTag:
+    """An element whose end has not come yet; ``cut`` is where the text of an inline one began."""
+
+    name: str
+    path: str
+    apart: bool
+    inside: bool
+    cut: int | None = None
+
+
 def blocks_of(html: str) -> list[tuple[str, str]]:
     """Blocks of text of one page that may belong to the article, in order: (style node, text).
 
     Where a page marks its article or main part, only blocks inside it count.
     """
     found: list[tuple[str, str, bool]] = []
-    open_tags: list[tuple[str, str, bool, bool]] = [("", "", False, False)]
+    open_tags = [OpenTag("", "", False, False)]
     parts: list[str] = []
 
     def close_block() -> None:
+        """End the text of the innermost block, without what inline parts beside it hold."""
+        block = next(i for i in range(len(open_tags) - 1, -1, -1) if open_tags[i].cut is None)
+        if block + 1 < len(open_tags):
+            del parts[open_tags[block + 1].cut:]
         text = " ".join(unescape("".join(parts)).split())
         parts.clear()
-        _, path, apart, inside = open_tags[-1]
-        if text and not apart:
-            found.append((path, text, inside))
+        for inline in open_tags[block + 1:]:
+            inline.cut = 0
+        if text and not open_tags[block].apart:
+            found.append((open_tags[block].path, text, open_tags[block].inside))
 
     at = 0
     for tag in TAG.finditer(html):
@@ -70,28 +88,31 @@ def blocks_of(html: str) -> list[tuple[str, str]]:
         name = (tag["name"] or "").lower()
         if name == "br":
             parts.append(" ")
-        tracked = name in BLOCKS or name == "button" or (
-            name not in VOID and ATTRIBUTE.search(tag["attributes"] or "") and not tag["end"])
         if tag["end"]:
-            for depth in range(len(open_tags) - 1, 0, -1):
-                if open_tags[depth][0] == name:
-                    close_block()
-                    del open_tags[depth:]
-                    break
+            depth = next((i for i in range(len(open_tags) - 1, 0, -1) if open_tags[i].name == name), 0)
+            if depth and open_tags[depth].cut is None:
+                close_block()
+                del open_tags[depth:]
+            elif depth and all(t.cut is not None for t in open_tags[depth:]):
+                del parts[open_tags[depth].cut:], open_tags[depth:]
+            continue
+        if not name or name in VOID and name != "hr":
             continue
-        if not tracked:
+        style = sorted({w for m in ATTRIBUTE.finditer(tag["attributes"])
+                        for w in re.split(r"[^a-z]+", (m[2] or m[3] or m[4] or "").lower()) if w})
+        beside = name in APART or not APART_WORDS.isdisjoint(style)
+        if name not in BLOCKS:
+            if beside:
+                open_tags.append(OpenTag(name, open_tags[-1].path, True, open_tags[-1].inside, len(parts)))
             continue
         close_block()
-        if name in VOID:
+        if name == "hr":
             continue
-        if name in SIBLINGS and open_tags[-1][0] == name:
+        if name in SIBLINGS and open_tags[-1].name == name:
             open_tags.pop()
-        style = sorted({w for m in ATTRIBUTE.finditer(tag["attributes"])
-                        for w in re.split(r"[^a-z]+", (m[2] or m[3] or m[4] or "").lower()) if w})
-        _, path, apart, inside = open_tags[-1]
-        inside = inside or name in ("article", "main")
-        apart = apart or name in APART or (name == "header" and not inside) or not APART_WORDS.isdisjoint(style)
-        open_tags.append((name, f"{path}/{'.'.join([name, *style])}", apart, inside))
+        inside = open_tags[-1].inside or name in ("article", "main")
+        apart = open_tags[-1].apart or beside or (name == "header" and not inside)
+        open_tags.append(OpenTag(name, f"{open_tags[-1].path}/{'.'.join([name, *style])}", apart, inside))
     parts.append(html[at:])
     close_block()
     marked = any(inside for _, _, inside in found)

@@ -174,6 +174,8 @@ def test_pages_lose_everything_but_the_article():
     assert [t for _, t in blocks] == ["A & B", "One two three", "Four <5"]
     plain = web_pages.blocks_of(PAGE.format(article="<div><h1>Title</h1><p>Body</div><script>var a='</p>'</script>"))
     assert [t for _, t in plain] == ["Title", "Body"]
+    inline = web_pages.blocks_of('<p>One <a class="x">two</a>, <span class="ad">not <b>this</b></span>three<p>x<i id=ads>y')
+    assert [t for _, t in inline] == ["One two, three", "x"]
     for broken in ("", "<", "<p", "a < b", "<a href=\"x", "</div></p>text", "<!-- open", "<script>never closed"):
         web_pages.blocks_of(broken)
 
