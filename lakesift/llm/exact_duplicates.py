@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakesift.llm.texts import stored
+from lakesift.session import stored
 
+# Leading characters by which texts are ranged; the splitters drawn from them stay small.
+HEAD_CHARS = 32
 # A run of white space that is not a single space already.
 UNEVEN_SPACE = r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+"
 
@@ -19,10 +21,10 @@ def even_space(text: Column | str) -> Column:
 def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Find documents whose texts are equal up to white space.
 
-    Texts are range-partitioned by sampled splitters and sorted, which puts equals side by side,
-    where the whole texts are compared. Texts with more copies than an average partition holds
-    rows are split over several runs by id first; runs of one text are compared again by their
-    first rows, so no task gets all copies of a text.
+    Texts are range-partitioned by sampled splitters and sorted, by their first characters and a
+    hash of the whole, which puts equals side by side, where the whole texts are compared. Texts
+    with more copies than an average partition holds rows are split over several runs by id
+    first; runs of one text are compared again by their first rows, so no task gets all copies.
 
     Returns the id, ``keep_id`` (smallest id of the equal texts), ``group_size``, ``kept`` (true
     for one row of each group, that with the smallest id) and ``text_sha256`` of the normalised
@@ -40,8 +42,9 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         texts.withColumn("body_hash", F.xxhash64("body")).join(F.broadcast(common), "body_hash", "left")
         .withColumn("run", F.when(F.col("copies").isNull(), 0).otherwise(
             1 + F.pmod(F.xxhash64("id"), F.ceil(F.col("copies") / fair))))
-        .select("id", "body", "run").repartitionByRange("body", "run"))
-    equal = Window.partitionBy("body", "run")
+        .select("id", "body", "run", "body_hash", F.substring("body", 1, HEAD_CHARS).alias("head"))
+        .repartitionByRange("head", "body_hash", "run"))
+    equal = Window.partitionBy("head", "body_hash", "run", "body")
     ordered = equal.orderBy(F.asc_nulls_last("id"))
     found = stored(runs.select(
         "id", F.sha2("body", 256).alias("text_sha256"), F.min("id").over(equal).alias("run_keep"),
@@ -50,8 +53,8 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     ), "text-runs")
     split = found.where(F.col("run_text").isNotNull()).groupBy("run_text").agg(
         F.first("text_sha256").alias("text_sha256"), F.min("run_keep").alias("all_keep"),
-        F.sum("run_size").alias("all_size"), F.max("run_keep").alias("last_keep"))
-    joined = found.join(F.broadcast(split.drop("run_text", "last_keep")), "text_sha256", "left")
+        F.sum("run_size").alias("all_size"))
+    joined = found.join(F.broadcast(split.drop("run_text")), "text_sha256", "left")
     keep = F.coalesce("all_keep", "run_keep")
     return joined.select(
         F.col("id").alias(id_col), keep.alias("keep_id"),
