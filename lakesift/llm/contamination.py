@@ -13,15 +13,20 @@ import string
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakesift.llm.texts import broadcast_small, stored
+from lakesift.llm.texts import broadcast_small
+from lakesift.session import stored
 
 WORD_BREAK = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+OTHER_CAPITAL = r"[\p{IsUppercase}\p{Lt}&&[^\x00-\x7F]]"
 
 
 def words(text: Column | str) -> Column:
     """Words of a text, A-Z in lower case: runs of digits, letters and non-ASCII characters."""
-    lowered = F.translate(F.coalesce(text, F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
+    whole = F.coalesce(text, F.lit(""))
+    # The faster lower() changes other capitals too, so it serves texts without any.
+    lowered = F.when(whole.rlike(OTHER_CAPITAL), F.translate(
+        whole, string.ascii_uppercase, string.ascii_lowercase)).otherwise(F.lower(whole))
     return F.array_remove(F.split(lowered, WORD_BREAK), "")
 
 
