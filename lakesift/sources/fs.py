@@ -45,3 +45,18 @@ def create_file(spark: SparkSession, location: str) -> None:
     """Create an empty file, with its folders; an existing one is an error."""
     fs, path = _path(spark, location)
     fs.create(path, False).close()
+
+
+def move_file(spark: SparkSession, location: str, folder: str) -> None:
+    """Move a file into ``folder``, which is created if needed, under its own name."""
+    fs, path = _path(spark, location)
+    _, target = _path(spark, folder)
+    fs.mkdirs(target)
+    if not fs.rename(path, target):
+        raise OSError(f"cannot move {location} into {folder}")
+
+
+def remove_dir(spark: SparkSession, location: str) -> None:
+    """Remove a folder that the caller made itself."""
+    fs, path = _path(spark, location)
+    fs.delete(path, True)

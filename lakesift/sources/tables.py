@@ -6,6 +6,7 @@ Layout of a table folder::
     <table>/_columns/<n>/                  empty Parquet datasets holding the table schema; the
                                            newest complete one counts
     <table>/_journal/<id>.<n>.{started,done}  attempts at writing a batch
+    <table>/_arrivals/<name>/<n>/          rows appended once under a name, until they are in place
 
 ``_columns`` records the table's columns in first-seen order. Readers scan the data under that
 schema, so a column added by a later batch reads NULL in older batches without a footer-merging
@@ -28,6 +29,7 @@ from lakesift.sources import fs
 
 SCHEMA_FOLDER = "_columns"
 JOURNAL_FOLDER = "_journal"
+ARRIVALS_FOLDER = "_arrivals"
 
 
 class SchemaConflictError(ValueError):
@@ -40,13 +42,12 @@ def _is_path(table: str) -> bool:
 
 def stored_schema(spark: SparkSession, table: str) -> StructType | None:
     """The recorded table schema, or None when the table does not exist yet."""
-    version = _schema_version(spark, table)
+    version = newest_complete(spark, f"{table.rstrip('/')}/{SCHEMA_FOLDER}")
     return spark.read.parquet(f"{table.rstrip('/')}/{SCHEMA_FOLDER}/{version}").schema if version else None
 
 
-def _schema_version(spark: SparkSession, table: str) -> int:
-    """Number of the newest schema that was written to its end; 0 without any."""
-    base = f"{table.rstrip('/')}/{SCHEMA_FOLDER}"
+def newest_complete(spark: SparkSession, base: str) -> int:
+    """Number of the newest dataset ``<base>/<n>`` that was written to its end; 0 without any."""
     versions = sorted((int(n) for n in fs.list_dirs(spark, base) if n.isdigit()), reverse=True)
     return next((v for v in versions if fs.exists(spark, f"{base}/{v}/_SUCCESS")), 0)
 
@@ -116,6 +117,27 @@ def append_evolving(df: DataFrame, table: str, partition_by: Sequence[str] = (BA
     _save_schema(spark, table, schema, current)
 
 
+def append_once(df: DataFrame, table: str, name: str) -> None:
+    """Append ``df``, which holds a batch id, unless its rows are in the table under ``name``.
+
+    The rows are written aside first; their files then move into the batch folders one by one.
+    Repeated after a stop, it finds the rows that were written to their end and moves the rest.
+    """
+    spark = df.sparkSession
+    aside = f"{table.rstrip('/')}/{ARRIVALS_FOLDER}/{name}"
+    attempt = newest_complete(spark, aside)
+    if not attempt:
+        current = stored_schema(spark, table)
+        schema = evolve_schema(current, df.schema)
+        attempt = max((int(n) for n in fs.list_dirs(spark, aside)), default=0) + 1
+        # Columns are recorded first, so that no reader misses them once the files move.
+        _save_schema(spark, table, schema, current)
+        _aligned(df, schema).write.partitionBy(BATCH_COLUMN).parquet(f"{aside}/{attempt}")
+    for folder in fs.list_dirs(spark, f"{aside}/{attempt}"):
+        for part in fs.list_entries(spark, f"{aside}/{attempt}/{folder}"):
+            fs.move_file(spark, f"{aside}/{attempt}/{folder}/{part}", f"{table.rstrip('/')}/{folder}")
+
+
 def replace_batch(df: DataFrame, table: str, batch_id: int) -> None:
     """Write ``df`` as the whole content of one batch partition, replacing it on a rerun.
 

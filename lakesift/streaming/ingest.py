@@ -1,64 +1,96 @@
-"""Landing files as a stream into the raw table, exactly once, across restarts.
+"""Landing files as a stream: into the raw table, and into a table of current rows.
 
-The file source lists ``<landing root>/*/`` each trigger and records every file it has handed
-out in the checkpoint, so a restarted query never reads a file twice and picks up files that
-arrive late in an old batch folder. The batch id comes from the folder name. The Parquet file
-sink commits each micro-batch to its own log (``_spark_metadata``), so a micro-batch retried
-after a failure is not written twice; readers of the sink folder see only committed files.
+The file source lists ``<landing root>/<batch id>/`` each trigger and records every file it has
+handed out in the checkpoint, so a restarted query never reads a file twice and picks up files
+that arrive late in an old batch folder. The batch id comes from the folder name.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from lakesift.operators.batches import BATCH_COLUMN
+from lakesift.operators.current import newest_rows
+from lakesift.sources import fs
+from lakesift.sources.tables import append_once, newest_complete
 
 # Longer than any file has existed, so that none is skipped for being older than the newest one.
 MAX_FILE_AGE = "100000d"
 
 
-def landing_stream(spark: SparkSession, landing_root: str, schema: StructType,
+def landing_stream(spark: SparkSession, landing_root: str, schema: StructType | None = None,
                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming rows of every Parquet file under ``<root>/<batch id>/``, with ``batch_id``."""
+    """Streaming rows of every Parquet file under ``<root>/<batch id>/``, with ``batch_id``.
+
+    Without a ``schema`` the stream reads all columns that any file has when it starts, so a
+    column that appears later is taken up by the next start; older files read NULL there.
+    """
+    files = f"{landing_root.rstrip('/')}/[0-9]*/"
+    schema = schema or spark.read.option("mergeSchema", "true").parquet(files).schema
     data_schema = StructType([f for f in schema.fields if f.name != BATCH_COLUMN])
     reader = spark.readStream.schema(data_schema).option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(int(max_files_per_trigger)))
-    rows = reader.parquet(f"{landing_root.rstrip('/')}/*/")
     folder = F.regexp_extract(F.col("_metadata.file_path"), r"/([0-9]+)/[^/]*$", 1)
-    return rows.withColumn(BATCH_COLUMN, folder.cast("int")).where(F.col(BATCH_COLUMN).isNotNull())
+    return reader.parquet(files).withColumn(BATCH_COLUMN, folder.cast("int")).where(F.col(BATCH_COLUMN).isNotNull())
+
+
+def _start(rows: DataFrame, take: Callable[[DataFrame, int], None], checkpoint: str,
+           available_now: bool) -> StreamingQuery:
+    writer = rows.writeStream.foreachBatch(take).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
+    return writer.start()
 
 
 def start_raw_ingest(spark: SparkSession, landing_root: str, raw_table: str, checkpoint: str,
-                     schema: StructType, available_now: bool = True,
+                     schema: StructType | None = None, available_now: bool = True,
                      max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Start the stream into ``raw_table`` (Parquet, partitioned by batch id)."""
-    writer = (
-        landing_stream(spark, landing_root, schema, max_files_per_trigger)
-        .writeStream.format("parquet")
-        .option("checkpointLocation", checkpoint)
-        .partitionBy(BATCH_COLUMN)
-        .outputMode("append")
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
-        processingTime="30 seconds")
-    return writer.start(raw_table)
-
-
-def ingest_available(spark: SparkSession, landing_root: str, raw_table: str, checkpoint: str,
-                     schema: StructType, max_files_per_trigger: int | None = None) -> None:
-    """Process every file not yet ingested, then stop."""
-    query = start_raw_ingest(spark, landing_root, raw_table, checkpoint, schema, True,
-                             max_files_per_trigger)
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
-
-
-def read_raw(spark: SparkSession, raw_table: str, schema: StructType) -> DataFrame:
-    """The committed rows of the streamed raw table, columns in ``schema`` order."""
-    df = spark.read.schema(schema).parquet(raw_table)
-    return df.select(*[F.col(f"`{f.name}`") for f in schema.fields])
+    """Start the stream into ``raw_table``, a zone table that batch loads may write as well.
+
+    With ``available_now`` it stops after every file that has not been ingested yet. Each
+    micro-batch is appended exactly once, also when it is repeated after a failure.
+    """
+    def take(rows: DataFrame, number: int) -> None:
+        # The checkpoint's own id: a new checkpoint counts its micro-batches from zero again.
+        stream = spark.read.json(f"{checkpoint.rstrip('/')}/metadata").first()["id"]
+        append_once(rows, raw_table, f"{stream}-{number}")
+
+    return _start(landing_stream(spark, landing_root, schema, max_files_per_trigger), take, checkpoint, available_now)
+
+
+def start_current_rows(spark: SparkSession, landing_root: str, table: str, checkpoint: str, key: str,
+                       columns: Sequence[str] = (), available_now: bool = True,
+                       max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Keep the newest row of every ``key`` in ``table``, whatever order files arrive in.
+
+    Rows of one batch and landing time are ranked by their values, ``columns`` first. Every
+    micro-batch writes the next version of the table from the last one and its own rows, so it
+    costs as much as the current rows, not the history; take many files at a time. Repeating one
+    after a failure changes nothing. Versions that this run made are removed two versions later.
+    """
+    made: list[str] = []
+
+    def take(rows: DataFrame, _: int) -> None:
+        version = newest_complete(spark, table)
+        if version:
+            rows = spark.read.parquet(f"{table}/{version}").unionByName(rows, allowMissingColumns=True)
+        order = [c for c in columns if c in rows.columns]
+        rows = rows.select(*order, *[c for c in rows.columns if c not in order])
+        # Beyond any version that was not written to its end.
+        number = max((int(n) for n in fs.list_dirs(spark, table) if n.isdigit()), default=0) + 1
+        newest_rows(rows, key).write.parquet(f"{table}/{number}")
+        made.append(f"{table}/{number}")
+        if len(made) > 2:
+            fs.remove_dir(spark, made.pop(0))
+
+    return _start(landing_stream(spark, landing_root, None, max_files_per_trigger), take, checkpoint, available_now)
+
+
+def read_current_rows(spark: SparkSession, table: str) -> DataFrame:
+    """The newest complete version of a table kept by :func:`start_current_rows`."""
+    return spark.read.parquet(f"{table}/{newest_complete(spark, table)}")
