@@ -48,8 +48,11 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_delimited(spark: SparkSession, path: str, schema: StructType | str = CONTACT_EXTRACT_SCHEMA,
-                   sep: str = "|", header: bool = False, keep_malformed: bool = True) -> DataFrame:
-    """Headerless delimited text under a fixed schema, with quoting disabled.
+                   sep: str = "|", header: bool = False, keep_malformed: bool = True,
+                   quoted: bool = False) -> DataFrame:
+    """Headerless delimited text under a fixed schema, with quoting disabled unless ``quoted``.
+
+    Quoted values may hold separators and line ends; such files are not split between tasks.
 
     Missing trailing fields read NULL, extra fields are dropped, an unparsable value and an empty
     field read NULL, blank lines give no row, a trailing carriage return is not part of the last
@@ -61,12 +64,14 @@ def read_delimited(spark: SparkSession, path: str, schema: StructType | str = CO
         spark.read.schema(struct)
         .option("sep", sep)
         .option("header", str(bool(header)).lower())
-        .option("quote", "\u0000")
-        .option("escape", "\u0000")
         .option("mode", "PERMISSIVE")
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
     )
+    if quoted:
+        reader = reader.option("multiLine", "true")
+    else:
+        reader = reader.option("quote", "\u0000").option("escape", "\u0000")
     if keep_malformed:
         reader = reader.option("columnNameOfCorruptRecord", CORRUPT_COLUMN)
     return reader.csv(path)
@@ -106,6 +111,7 @@ def read_xml(spark: SparkSession, path: str, schema: StructType | str = COMPANY_
         spark.read.format("xml")
         .option("rowTag", row_tag)
         .option("mode", "PERMISSIVE")
+        .option("ignoreSurroundingSpaces", "false")
         .option("columnNameOfCorruptRecord", CORRUPT_COLUMN)
         .schema(with_corrupt_column(schema))
         .load(path)
