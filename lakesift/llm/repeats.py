@@ -9,6 +9,9 @@ one, so a document becomes a few runs of windows instead of one row per byte:
 2. What remains of an anchor's runs may still share single windows, at the edges of repeated
    passages. Only for those runs the bytes themselves are dealt out by anchor, and their windows
    are sorted to bring equal ones together.
+3. An anchor with very many such runs, as at the edges of a passage that a large share of all
+   documents holds, would overload one task. Its windows are looked up one by one instead, after
+   the smallest document of each has been found by an aggregation.
 """
 
 from __future__ import annotations
@@ -32,6 +35,8 @@ BLOCK_BYTES = 1 << 20
 ROWS_AT_ONCE = 2000
 # Anchors are dealt out by 2**8 to 2**16 buckets.
 BUCKET_BITS = range(8, 17)
+# An anchor with no more open runs than this is never looked up window by window.
+LEAST_FAIR_RUNS = 1000
 
 _random = np.random.default_rng(50)
 BYTE_CODES = _random.integers(0, 1 << 64, 256, np.uint64)
@@ -257,17 +262,36 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     runs = docs.select("id", "tag", "text").mapInArrow(partial(_scan, bits=bits), "bucket int, runs binary")
     found = runs.repartition("bucket").mapInArrow(partial(_match_runs, bits=bits), f"{span}, anchor bigint")
     found = stored(found, "repeated-runs")
-    open_runs = found.where("anchor is not null").groupBy("id", "tag").agg(
-        F.collect_list(F.struct("start", "stop", "anchor")).alias("runs"))
-    snippets = (
-        docs.join(open_runs, ["id", "tag"]).select("id", "tag", F.col("text").cast("binary").alias("data"),
-                                                   F.explode("runs").alias("run"))
+    open_runs = found.where("anchor is not null")
+    # No more anchors than partitions can have more runs than this, which bounds the broadcast.
+    fair = max(LEAST_FAIR_RUNS, open_runs.count() // partitions)
+    common = F.broadcast(stored(open_runs.groupBy("anchor").count().where(F.col("count") > fair), "common-anchors"))
+    windows = (_snippets(docs, open_runs.join(common, "anchor", "left_anti")).repartition("anchor")
+               .select("id", "tag", "start", "data").mapInArrow(_match_windows, span))
+    common_windows = _match_common_windows(_snippets(docs, open_runs.join(common, "anchor", "left_semi")))
+    return found.where("anchor is null").drop("anchor").union(windows).union(common_windows)
+
+
+def _snippets(docs: DataFrame, runs: DataFrame) -> DataFrame:
+    """The bytes of runs (id, tag, start, stop, anchor), cut out of their documents."""
+    by_document = runs.groupBy("id", "tag").agg(F.collect_list(F.struct("start", "stop", "anchor")).alias("runs"))
+    return (
+        docs.join(by_document, ["id", "tag"]).select("id", "tag", F.col("text").cast("binary").alias("data"),
+                                                     F.explode("runs").alias("run"))
         .select("id", "tag", "run.start", "run.anchor",
                 F.substring("data", F.col("run.start").cast("int") + 1,
                             (F.col("run.stop") - F.col("run.start")).cast("int")).alias("data")))
-    windows = (snippets.repartition("anchor").select("id", "tag", "start", "data")
-               .mapInArrow(_match_windows, span))
-    return found.where("anchor is null").drop("anchor").union(windows)
+
+
+def _match_common_windows(snippets: DataFrame) -> DataFrame:
+    """Like ``_match_windows``, for windows that very many documents may hold."""
+    hashes = F.transform(F.sequence(F.lit(1), F.octet_length("data") - LENGTH + 1),
+                         lambda i: F.xxhash64(F.substring("data", i, LENGTH)))
+    windows = stored(snippets.select("id", "tag", "start", F.posexplode(hashes).alias("at", "window")).select(
+        "id", "tag", (F.col("start") + F.col("at")).alias("start"), "window"), "common-windows")
+    least = windows.groupBy("window").agg(F.min("id").alias("least"))
+    return windows.join(least, "window").where("id > least").select(
+        "id", "tag", "start", (F.col("start") + LENGTH).alias("stop"))
 
 
 def _without_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:

@@ -110,6 +110,20 @@ def test_repeated_passages_match_brute_force(documents, monkeypatch):
     assert {i: r[1:] for i, r in found.items()} == _without_repeats(rows)
 
 
+def test_a_passage_of_very_many_documents_matches_brute_force(documents, monkeypatch):
+    monkeypatch.setattr(repeats, "LEAST_FAIR_RUNS", 5)
+    looked_up = []
+    match = repeats._match_common_windows
+    monkeypatch.setattr(repeats, "_match_common_windows", lambda s: looked_up.append(s.count()) or match(s))
+    rng = random.Random(6)
+    some = lambda n: "".join(rng.choices("abcdefgh é", k=n))
+    passage = some(58)
+    rows = [(i, some(rng.randrange(80)) + passage[rng.randrange(5):] + some(rng.randrange(80))) for i in range(300)]
+    found = _by_id(repeats.remove_repeats(documents(rows)))
+    assert {i: r[1:] for i, r in found.items()} == _without_repeats(rows)
+    assert looked_up[0] > 100
+
+
 def test_rows_without_an_id_keep_their_bytes(documents, odd_rows):
     found = repeats.remove_repeats(documents(odd_rows)).collect()
     assert len(found) == len(odd_rows)
