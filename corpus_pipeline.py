@@ -15,17 +15,19 @@ from lakesift.llm import contamination, exact_duplicates, language, sentence_pie
 from lakesift.llm.jobs import piece_model
 from lakesift.session import stored
 
+ROW_ID = "_pipeline_row_id"
+
 
 def _with_row_ids(docs: DataFrame) -> DataFrame:
-    """Add ``row_id``, which tells all rows apart and orders them like ``doc_id``.
+    """Add ROW_ID, which tells all rows apart and orders them like ``doc_id``.
 
     It is the document's id where every row has one of its own; otherwise rows are numbered in
     the order of their ids, those without one last.
     """
     if docs.groupBy("doc_id").count().where("count > 1 or doc_id is null").limit(1).count():
         ordered = docs.orderBy(F.asc_nulls_last("doc_id"))
-        return stored(ordered.withColumn("row_id", F.monotonically_increasing_id()), "numbered")
-    return docs.withColumn("row_id", F.col("doc_id"))
+        return stored(ordered.withColumn(ROW_ID, F.monotonically_increasing_id()), "numbered")
+    return docs.withColumn(ROW_ID, F.col("doc_id"))
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -37,24 +39,24 @@ def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the first of documents with equal texts."""
     rows = _with_row_ids(docs)
-    kept = exact_duplicates.exact_duplicates(rows, id_col="row_id").where("kept").select("row_id")
-    return rows.join(kept, "row_id", "left_semi").select(docs.columns)
+    kept = exact_duplicates.exact_duplicates(rows, id_col=ROW_ID).where("kept").select(ROW_ID)
+    return rows.join(kept, ROW_ID, "left_semi").drop(ROW_ID)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the first document of each group of near-duplicates."""
     rows = _with_row_ids(docs)
-    groups = simhash.near_duplicates(rows, shingle_words=3, max_bits=3, id_col="row_id")
-    kept = groups.where(F.col("row_id") == F.col("component_id")).select("row_id")
-    return rows.join(kept, "row_id", "left_semi").select(docs.columns)
+    groups = simhash.near_duplicates(rows, shingle_words=3, max_bits=3, id_col=ROW_ID)
+    kept = groups.where(F.col(ROW_ID) == F.col("component_id")).select(ROW_ID)
+    return rows.join(kept, ROW_ID, "left_semi").drop(ROW_ID)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents of which a substantial part comes from the benchmark."""
     items = spark.read.parquet(f"{folder}/benchmark.parquet")
     rows = _with_row_ids(docs)
-    found = contamination.contamination(rows, items, id_col="row_id").where("contaminated").select("row_id")
-    return rows.join(found, "row_id", "left_anti").select(docs.columns)
+    found = contamination.contamination(rows, items, id_col=ROW_ID).where("contaminated").select(ROW_ID)
+    return rows.join(found, ROW_ID, "left_anti").drop(ROW_ID)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -23,7 +23,7 @@ from lakesift.llm.texts import text_runs
 DIMENSIONS = 4096
 GRAM_LENGTHS = (1, 2, 3)
 CENTROIDS = 4
-# Documents clustered per language at most, chosen by a hash of their ids.
+# About how many documents are clustered per language, chosen by a hash of their texts.
 SAMPLE_PER_LANGUAGE = 1000
 UNKNOWN = "und"
 # Share of the least similarity seen in the sample below which a text is too far from a language.

@@ -57,36 +57,35 @@ def shuffle_into_shards(rows: DataFrame, shards: int = 16, id_col: str = "doc_id
     equal in all columns are interchangeable.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    own = [c for c in rows.columns if c not in ("shard", "slot")]
-    key = F.xxhash64(F.lit(seed), id_col, *[c for c in own if c != id_col])
-    dealt = rows.select(*own, key.alias("_key")).withColumn(
-        "_source", F.pmod("_key", F.lit(partitions)).cast("int"))
-    counts = {r[0]: r[1] for r in dealt.groupBy("_source").count().collect()}
+    # The columns travel as one, so their names cannot clash with those used here.
+    dealt = rows.drop("shard", "slot").select(F.struct("*").alias("row"), F.col(id_col).alias("id")).withColumn(
+        "key", F.xxhash64(F.lit(seed), "row")).withColumn("source", F.pmod("key", F.lit(partitions)).cast("int"))
+    counts = {r[0]: r[1] for r in dealt.groupBy("source").count().collect()}
     total = sum(counts.values())
     sizes = [total // shards + (i < total % shards) for i in range(shards)]
     matrix = communication_matrix([counts.get(i, 0) for i in range(partitions)], sizes, seed)
     ends = np.cumsum(np.array(matrix, np.int64).reshape(partitions, shards), axis=1)
 
-    local = Window.partitionBy("_source").orderBy(F.xxhash64("_key", F.lit(1)), "_key", id_col)
+    local = Window.partitionBy("source").orderBy(F.xxhash64("key", F.lit(1)), "key", "id")
     bounds = F.element_at(F.from_json(F.lit(json.dumps(ends.tolist())), "array<array<bigint>>"),
-                          F.col("_source") + 1)
-    sent = dealt.withColumn("_rank", F.row_number().over(local)).withColumn(
-        "shard", F.size(F.filter(bounds, lambda end: end < F.col("_rank"))))
+                          F.col("source") + 1)
+    sent = dealt.withColumn("rank", F.row_number().over(local)).withColumn(
+        "shard", F.size(F.filter(bounds, lambda end: end < F.col("rank"))))
 
     # Within a shard the order is by a random number; ranges of it are numbered separately, and
     # each range starts where those before it end, so no task holds a whole shard.
     ranges = max(1, partitions // shards)
-    sent = sent.withColumn("_order", F.xxhash64("_key", F.lit(2))).withColumn(
-        "_range", F.pmod("_order", F.lit(ranges)).cast("int"))
+    sent = sent.withColumn("order", F.xxhash64("key", F.lit(2))).withColumn(
+        "range", F.pmod("order", F.lit(ranges)).cast("int"))
     filled = np.zeros((shards, ranges), np.int64)
-    for shard, part, n in sent.groupBy("shard", "_range").count().collect():
+    for shard, part, n in sent.groupBy("shard", "range").count().collect():
         filled[shard, part] = n
     before = np.cumsum(filled, axis=1) - filled
     offset = F.element_at(F.element_at(
         F.from_json(F.lit(json.dumps(before.tolist())), "array<array<bigint>>"), F.col("shard") + 1),
-        F.col("_range") + 1)
-    final = Window.partitionBy("shard", "_range").orderBy("_order", "_key", id_col)
-    return sent.select(*own, "shard", (offset + F.row_number().over(final) - 1).alias("slot"))
+        F.col("range") + 1)
+    final = Window.partitionBy("shard", "range").orderBy("order", "key", "id")
+    return sent.select("row.*", "shard", (offset + F.row_number().over(final) - 1).alias("slot"))
 
 
 def shard_documents(docs: DataFrame, shards: int = 16, id_col: str = "doc_id",

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 # Bytes of text that a worker turns into Python objects at a time.
 RUN_BYTES = 1 << 20
-# Derived tables are broadcast up to this many rows and shuffled beyond.
-BROADCAST_ROWS = 1_000_000
+# Derived tables are broadcast up to this size, written as text, and shuffled beyond.
+BROADCAST_BYTES = 64 << 20
 
 
 def text_runs(texts: pa.Array, run_bytes: int = RUN_BYTES) -> Iterator[list[str]]:
@@ -41,5 +41,6 @@ def held_out(id_column: Column | str) -> Column:
 
 
 def broadcast_small(df: DataFrame) -> DataFrame:
-    """Mark a stored table of short rows for broadcasting if it has few enough of them."""
-    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
+    """Mark a stored table for broadcasting if it is small enough."""
+    size = df.agg(F.sum(F.octet_length(F.to_json(F.struct(*df.columns))))).first()[0] or 0
+    return F.broadcast(df) if size <= BROADCAST_BYTES else df
