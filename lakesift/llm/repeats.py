@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
+from lakesift.llm.texts import broadcast_small
 from lakesift.session import stored
 
 LENGTH = 50
@@ -289,7 +290,8 @@ def _match_common_windows(snippets: DataFrame) -> DataFrame:
                          lambda i: F.xxhash64(F.substring("data", i, LENGTH)))
     windows = stored(snippets.select("id", "tag", "start", F.posexplode(hashes).alias("at", "window")).select(
         "id", "tag", (F.col("start") + F.col("at")).alias("start"), "window"), "common-windows")
-    least = windows.groupBy("window").agg(F.min("id").alias("least"))
+    shared = windows.groupBy("window").agg(F.min("id").alias("least"), F.max("id").alias("most")).where("most > least")
+    least = broadcast_small(stored(shared.select("window", "least"), "shared-windows"))
     return windows.join(least, "window").where("id > least").select(
         "id", "tag", "start", (F.col("start") + LENGTH).alias("stop"))
 
