@@ -1,10 +1,11 @@
 """Main text of web pages by a site style tree.
 
 All pages of a host are merged into one tree whose nodes are styled elements (the path of tags
-with their classes and roles). A node's importance is the entropy of what it holds over the
-host's pages: a menu says the same everywhere, an article never does. Branches of low importance
-are removed from every page, together with elements whose tag or class says that they are not
-part of the article, which also serves hosts with few pages.
+with their classes and roles). A node's importance is how much its text tells about the page it
+is on, as a share of the entropy of the host's pages: a menu says the same everywhere, an article
+never does. What nodes of low importance repeat over many pages is removed, together with
+elements whose tag or class says that they are not part of the article, which also serves hosts
+with few pages. Copies of a page count as one page.
 """
 
 from __future__ import annotations
@@ -43,9 +44,9 @@ APART_WORDS = frozenset(
     "consent disqus footer header masthead menu nav navbar navigation newsletter notice popup promo related "
     "replies share sidebar social sponsor sponsored subscribe toolbar widget alert modal signup login "
     "complementary contentinfo search".split())
-# Nodes seen on fewer pages of a host have no reliable entropy.
+# Nodes and texts seen on fewer different pages of a host are never removed for being repeated.
 LEAST_PAGES = 10
-# Importance, as a share of the host's most important node, below which a branch is removed.
+# Importance, as a share of the host's most important node, below which a repeated text is removed.
 LEAST_SHARE = 0.5
 
 
@@ -131,23 +132,36 @@ def page_blocks(html: Column | str) -> Column:
     return parse(html)
 
 
-def unimportant_nodes(pages: DataFrame) -> DataFrame:
-    """Per host the style nodes of low importance (columns host and nodes).
+def block_hash(block: Column) -> Column:
+    """Tells a text in one style node apart from all others."""
+    return F.xxhash64(block["node"], block["text"])
 
-    ``pages`` has the columns host and blocks. Contents are counted per host, node and content
+
+def repeated_blocks(pages: DataFrame) -> DataFrame:
+    """Per host the hashes of blocks that its unimportant nodes repeat (columns host and repeated).
+
+    ``pages`` has the columns host and blocks. Pages with equal blocks count once, and so does a
+    node on a page, however many blocks it has there. Blocks are counted per host, node and text
     before they meet, so a host with very many pages is no burden to one task.
     """
-    contents = (pages.select("host", F.explode("blocks").alias("b"))
-                .groupBy("host", "b.node", F.xxhash64("b.text").alias("content")).agg(F.count("*").alias("n")))
-    n = F.col("n")
-    nodes = contents.groupBy("host", "node").agg(
-        F.sum("n").alias("seen"),
-        (F.log(F.sum("n")) - F.sum(n * F.log(n)) / F.sum("n")).alias("entropy"))
+    on_pages = (pages.select("host", "blocks", F.xxhash64("blocks").alias("page"))
+                .select("host", "page", F.explode("blocks").alias("b"))
+                .groupBy("host", "page", F.xxhash64("b.node").alias("node"))
+                .agg(F.collect_set(block_hash(F.col("b"))).alias("found"))
+                .select("host", "node", "found", (1 / F.size("found")).alias("part")))
+    blocks = stored(on_pages.select("host", "node", "part", F.explode("found").alias("block"))
+                    .groupBy("host", "node", "block").agg(F.count("*").alias("n"), F.sum("part").alias("part")),
+                    "page-counts")
+    # The parts of a node add up to one on every page.
+    nodes = blocks.groupBy("host", "node").agg(
+        F.round(F.sum("part")).alias("seen"), F.sum(F.col("part") * F.log("n")).alias("shared"))
     importance = nodes.where(F.col("seen") >= LEAST_PAGES).withColumn(
-        "importance", F.col("entropy") / F.log("seen"))
-    most = importance.groupBy("host").agg(F.max("importance").alias("most"))
-    return (importance.join(most, "host").where(F.col("importance") < LEAST_SHARE * F.col("most"))
-            .groupBy("host").agg(F.collect_list("node").alias("nodes")))
+        "importance", F.round(1 - F.col("shared") / (F.col("seen") * F.log("seen")), 6))
+    most = importance.groupBy("host").agg((LEAST_SHARE * F.max("importance")).alias("least"))
+    low = importance.join(most, "host").where("importance < least").select("host", "node", "seen", "least")
+    return (blocks.where(F.col("n") >= LEAST_PAGES).join(low, ["host", "node"])
+            .where(1 - F.log("n") / F.log("seen") < F.col("least"))
+            .groupBy("host").agg(F.collect_list("block").alias("repeated")))
 
 
 def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
@@ -160,10 +174,10 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
     host = F.lower(F.regexp_extract(F.coalesce(url_col, F.lit("")), r"^[A-Za-z][\w+.-]*://([^/?#]*)", 1))
     parsed = stored(pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("address"), host.alias("host"),
                                  page_blocks(html_col).alias("blocks")), "page-blocks")
-    low = broadcast_small(stored(unimportant_nodes(parsed), "style-nodes"))
-    kept = F.filter("blocks", lambda b: ~F.array_contains("nodes", b["node"]))
-    joined = parsed.join(low, "host", "left").withColumn(
-        "nodes", F.coalesce("nodes", F.array().cast("array<string>")))
+    repeated = broadcast_small(stored(repeated_blocks(parsed), "repeated-blocks"))
+    kept = F.filter("blocks", lambda b: ~F.array_contains("repeated", block_hash(b)))
+    joined = parsed.join(repeated, "host", "left").withColumn(
+        "repeated", F.coalesce("repeated", F.array().cast("array<bigint>")))
     text = F.array_join(F.transform(kept, lambda b: b["text"]), "\n")
     return joined.select(F.col("id").alias(id_col), F.col("address").alias(url_col), text.alias("text")).withColumn(
         "n_chars", F.char_length("text").cast("bigint"))

@@ -190,3 +190,18 @@ def test_what_a_site_says_on_every_page_is_removed(spark):
     assert found[100].text == "Call us" and found[101].text == "" and found[None].text == "y"
     assert all(r.n_chars == len(r.text) for r in found.values())
     assert web_pages.extract_main_text(pages.limit(0)).count() == 0
+
+
+def test_copies_and_repeats_within_a_page_are_no_sign_of_a_menu(spark):
+    story = "<h1>Title {0}</h1>" + "".join(f"<p>Part {i} of {{0}}</p>" for i in range(12))
+    cells = "<table>" + "<tr><td>yes<td>no" * 10 + "</table>"
+    rows = [("https://copies.example/", story.format("A"))] * 10
+    rows += [("https://mostly.example/", story.format(max(i, 85))) for i in range(100)]
+    rows += [("https://one.example/", story.format("B") + cells)]
+    rows += [("https://menu.example/", f"<div>Call us</div><div>{'Only here' if i == 3 else 'Home'}</div><p>Story {i}")
+             for i in range(40)]
+    pages = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "page_id bigint, url string, html string")
+    found = {r.page_id: r.text for r in web_pages.extract_main_text(pages).collect()}
+    for i, (url, html) in enumerate(rows[:111]):
+        assert found[i].split("\n") == [t for _, t in web_pages.blocks_of(html)], url
+    assert [found[111 + i] for i in range(5)] == ["Story 0", "Story 1", "Story 2", "Only here\nStory 3", "Story 4"]
