@@ -38,12 +38,18 @@ BLOCKS = frozenset(
 SIBLINGS = frozenset("p li dt dd tr td th".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 APART = frozenset("nav footer aside form head menu dialog button".split())
-# Words in a class, id or role that name a part beside the article.
+# Elements that may stand in a head; any other one, or text, ends it, as its end tag is optional.
+HEAD_PARTS = frozenset("html head base link meta".split())
+# Elements that hold the article; their classes tell about the page, not about a part beside it.
+WHOLE = frozenset("html body main article".split())
+# A class, id or role names a part beside the article if it consists of these words, with or
+# without neutral ones: "site-footer" does, "no-sidebar" and "entry-header" do not.
 APART_WORDS = frozenset(
     "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments cookie cookies "
     "consent disqus footer header masthead menu nav navbar navigation newsletter notice popup promo related "
     "replies share sidebar social sponsor sponsored subscribe toolbar widget alert modal signup login "
     "complementary contentinfo search".split())
+NEUTRAL_WORDS = frozenset("site area list links".split())
 # Nodes and texts seen on fewer different pages of a host are never removed for being repeated.
 LEAST_PAGES = 10
 # Importance, as a share of the host's most important node, below which a repeated text is removed.
@@ -52,22 +58,33 @@ LEAST_SHARE = 0.5
 
 @dataclass
 class OpenTag:
-    """An element whose end has not come yet; ``cut`` is where the text of an inline one began."""
+    """An element whose end has not come yet; ``cut`` is where the text of an inline one began.
+
+    ``inside`` is 1 in an article or main part, and -1 in an article within a part beside it,
+    which may be a comment.
+    """
 
     name: str
     path: str
     apart: bool
-    inside: bool
+    inside: int
     cut: int | None = None
 
 
+def names_apart(name: str) -> bool:
+    """Whether a whole class, id or role names a part beside the article."""
+    words = {w for w in re.split(r"[^a-z]+", name) if w}
+    return not APART_WORDS.isdisjoint(words) and words <= APART_WORDS | NEUTRAL_WORDS
+
+
 def blocks_of(html: str) -> list[tuple[str, str]]:
     """Blocks of text of one page that may belong to the article, in order: (style node, text).
 
-    Where a page marks its article or main part, only blocks inside it count.
+    Where a page marks its article or main part, only blocks inside it count. Articles within a
+    part beside it count where the page has no other text.
     """
-    found: list[tuple[str, str, bool]] = []
-    open_tags = [OpenTag("", "", False, False)]
+    found: list[tuple[str, str, int]] = []
+    open_tags = [OpenTag("", "", False, 0)]
     parts: list[str] = []
 
     def close_block() -> None:
@@ -82,11 +99,20 @@ def blocks_of(html: str) -> list[tuple[str, str]]:
         if text and not open_tags[block].apart:
             found.append((open_tags[block].path, text, open_tags[block].inside))
 
+    def close_head() -> None:
+        if open_tags[-1].name == "head":
+            close_block()
+            open_tags.pop()
+
     at = 0
     for tag in TAG.finditer(html):
+        name = (tag["name"] or "").lower()
+        if html[at:tag.start()].strip():
+            close_head()
         parts.append(html[at:tag.start()])
         at = tag.end()
-        name = (tag["name"] or "").lower()
+        if name and not tag["end"] and name not in HEAD_PARTS:
+            close_head()
         if name == "br":
             parts.append(" ")
         if tag["end"]:
@@ -99,9 +125,9 @@ def blocks_of(html: str) -> list[tuple[str, str]]:
             continue
         if not name or name in VOID and name != "hr":
             continue
-        style = sorted({w for m in ATTRIBUTE.finditer(tag["attributes"])
-                        for w in re.split(r"[^a-z]+", (m[2] or m[3] or m[4] or "").lower()) if w})
-        beside = name in APART or not APART_WORDS.isdisjoint(style)
+        names = {n for m in ATTRIBUTE.finditer(tag["attributes"]) for n in (m[2] or m[3] or m[4] or "").lower().split()}
+        style = sorted({w for n in names for w in re.split(r"[^a-z]+", n) if w})
+        beside = name in APART or name not in WHOLE and any(map(names_apart, names))
         if name not in BLOCKS:
             if beside:
                 open_tags.append(OpenTag(name, open_tags[-1].path, True, open_tags[-1].inside, len(parts)))
@@ -111,13 +137,19 @@ def blocks_of(html: str) -> list[tuple[str, str]]:
             continue
         if name in SIBLINGS and open_tags[-1].name == name:
             open_tags.pop()
-        inside = open_tags[-1].inside or name in ("article", "main")
-        apart = open_tags[-1].apart or beside or (name == "header" and not inside)
+        inside, apart = open_tags[-1].inside, open_tags[-1].apart
+        if name == "main" or name == "article" and not apart:
+            inside, apart = inside if name == "article" and inside else 1, False
+        elif name == "article":
+            inside, apart = -1, False
+        apart = apart or beside or (name == "header" and not inside)
         open_tags.append(OpenTag(name, f"{open_tags[-1].path}/{'.'.join([name, *style])}", apart, inside))
+    if html[at:].strip():
+        close_head()
     parts.append(html[at:])
     close_block()
-    marked = any(inside for _, _, inside in found)
-    return [(path, text) for path, text, inside in found if inside or not marked]
+    levels = {inside for _, _, inside in found}
+    return [(path, text) for path, text, inside in found if inside == max(levels)]
 
 
 def page_blocks(html: Column | str) -> Column:

@@ -180,6 +180,24 @@ def test_pages_lose_everything_but_the_article():
         web_pages.blocks_of(broken)
 
 
+@pytest.mark.parametrize("page", [
+    "<html><head><meta charset=utf-8><title>T</title><body><h1>A</h1><p>B</body></html>",
+    "<head><title>T</title><link rel=x><h1>A</h1><p>B",
+    "<head><title>T</title>A<p>B",
+    '<html class="has-sidebar menu"><body class="no-sidebar search"><h1>A</h1><p>B</body></html>',
+    '<body><article class="has-comments share"><h1>A</h1><p>B</article></body>',
+    '<main id="search"><h1>A</h1><p>B</main>',
+    '<div class="with-sidebar"><div class="entry-header"><h1>A</h1></div><p>B</div>',
+    '<div class="sidebar"><main><h1>A</h1><p>B</main></div>',
+    '<form><article><h1>A</h1><p>B</article></form>',
+    '<article><h1>A</h1><p>B</article><div id="comments" class="comments-area"><article class="comment"><p>C</article></div>',
+    '<article><h1>A</h1><p>B<section class="comments"><article><p>C</article></section></article>',
+    '<div><h1>A</h1><p>B</div><div class="comment-list"><article><p>C</article></div><div class="site-footer">D</div>',
+])
+def test_the_article_is_found_in_any_frame(page):
+    assert [t for _, t in web_pages.blocks_of(page)] == ["A", "B"]
+
+
 def test_what_a_site_says_on_every_page_is_removed(spark):
     rows = [(i, f"https://Site.example/{i}", f"<body><div>Call us</div><div><p>Story {i}</p></div></body>")
             for i in range(40)]
