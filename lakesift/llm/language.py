@@ -121,7 +121,9 @@ def train_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "la
         return None
     idf = np.array([np.log((1 + total) / (1 + counts.get(g, 0))) + 0.1 for g in range(DIMENSIONS)], np.float32)
 
-    shares = {r["lang"]: max(1, r["count"] // sample) for r in known.groupBy("lang").count().collect()}
+    # Copies of a text are in the sample together or not at all, so they count once.
+    texts = known.groupBy("lang").agg(F.count_distinct(F.xxhash64("text")).alias("n"))
+    shares = {r["lang"]: max(1, r["n"] // sample) for r in texts.collect()}
     chosen = known.where(F.pmod(F.xxhash64("text"), F.get(
         F.array(*[F.lit(s) for s in shares.values()]),
         F.array_position(F.array(*[F.lit(name) for name in shares]), F.col("lang")).cast("int") - 1)) == 0)

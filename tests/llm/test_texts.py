@@ -55,6 +55,15 @@ def test_languages(spark, odd_rows):
     assert docs.select(language.language("text", None).alias("r")).where("r.accepted").count() == 0
 
 
+def test_a_language_with_many_copies_of_a_text_is_learned(spark):
+    rng = random.Random(4)
+    rows = [(_prose(rng, "en"), "en") for _ in range(20)]
+    rows += [(_prose(rng, "de"), "de") for _ in range(20)] + [(_prose(rng, "de"), "de")] * 20000
+    trained = language.train_languages(spark.createDataFrame(rows, "text string, lang string"), sample=20)
+    assert trained.languages == ["de", "en"]
+    assert trained.predict([t for t, _ in rows[:40]])[0] == [lang for _, lang in rows[:40]]
+
+
 def test_pieces_cover_the_text_and_decode_back(documents, model, odd_rows):
     encoder = sentencepiece.SentencePieceProcessor(model_file=model)
     texts = [*(t for _, t in odd_rows), "▁ a  b", " lead", "tail \n"]
