@@ -2,7 +2,8 @@
 
 Batch ids are integers, not dates: the first is 20250101 and each new batch takes the largest
 existing id plus 100 (20251201 is followed by 20251301). Entries whose names are not integers are
-ignored; folder names with leading zeros compare by integer value.
+ignored. Folder names with leading zeros compare by integer value, and folders of the same value
+are one batch.
 """
 
 from __future__ import annotations
@@ -17,12 +18,12 @@ FIRST_BATCH_ID = 20250101
 BATCH_STEP = 100
 
 
-def batch_folders(spark: SparkSession, root: str) -> dict[int, str]:
-    """Integer batch id -> folder name, for every integer-named folder under ``root``."""
-    found: dict[int, str] = {}
+def batch_folders(spark: SparkSession, root: str) -> dict[int, list[str]]:
+    """Integer batch id -> its folder names, for every integer-named folder under ``root``."""
+    found: dict[int, list[str]] = {}
     for name in fs.list_dirs(spark, root):
         if name.isdigit():
-            found.setdefault(int(name), name)
+            found.setdefault(int(name), []).append(name)
     return found
 
 
@@ -43,7 +44,8 @@ def read_batch(spark: SparkSession, root: str, batch_id: int | None = None
     chosen = max(folders) if batch_id is None else int(batch_id)
     if chosen not in folders:
         raise FileNotFoundError(f"batch {chosen} not found under {root}")
-    df = spark.read.parquet(f"{root.rstrip('/')}/{folders[chosen]}")
+    names = folders[chosen]
+    df = spark.read.option("mergeSchema", len(names) > 1).parquet(*[f"{root.rstrip('/')}/{n}" for n in names])
     if BATCH_COLUMN in df.columns:
         df = df.drop(BATCH_COLUMN)
     return stamp_batch(df, chosen), chosen
@@ -84,7 +86,7 @@ def read_batches(spark: SparkSession, root: str, batch_ids) -> DataFrame:
     if missing:
         raise FileNotFoundError(f"batches {missing} not found under {root}")
     base = root.rstrip("/")
-    df = spark.read.option("mergeSchema", "true").parquet(*[f"{base}/{folders[b]}" for b in ids])
+    df = spark.read.option("mergeSchema", "true").parquet(*[f"{base}/{n}" for b in ids for n in folders[b]])
     if BATCH_COLUMN in df.columns:
         df = df.drop(BATCH_COLUMN)
     folder = F.regexp_extract(F.col("_metadata.file_path"), r"/([0-9]+)/[^/]*$", 1)

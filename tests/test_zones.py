@@ -48,6 +48,15 @@ def test_backfill_redoes_a_batch_that_was_not_finished(spark, small, workdir):
     assert bag(zones.backfill(spark, "listing", f"{workdir}/landing", own).collect()) == once
 
 
+def test_folders_of_one_batch_id_are_read_together(spark, workdir):
+    root = f"{workdir}/landing"
+    spark.createDataFrame([("a",)], "v string").write.parquet(f"{root}/020250101")
+    spark.createDataFrame([("b", 1)], "v string, w int").write.parquet(f"{root}/20250101")
+    expected = [("a", None, 20250101), ("b", 1, 20250101)]
+    for rows in (landing.read_latest_batch(spark, root)[0], landing.read_batches(spark, root, [20250101])):
+        assert sorted(map(tuple, rows.select("v", "w", "batch_id").collect())) == expected
+
+
 def test_batches_that_lose_all_rows_are_emptied(spark, workdir):
     rows = spark.createDataFrame([(1, 1), (2, 2)], "v int, batch_id int")
     tables.replace_batches(rows, f"{workdir}/t")
