@@ -42,7 +42,7 @@ LEAST_FAIR_RUNS = 1000
 _random = np.random.default_rng(50)
 BYTE_CODES = _random.integers(0, 1 << 64, 256, np.uint64)
 BASE = int(_random.integers(0, 1 << 62)) * 2 + 1
-RUN = np.dtype([("name", "u8"), ("rest", "u1"), ("id", "i8"), ("tag", "i8"), ("start", "u4"), ("count", "u4")])
+RUN = np.dtype([("name", "u8"), ("rest", "u4"), ("id", "i8"), ("tag", "i8"), ("start", "u4"), ("count", "u4")])
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -141,7 +141,7 @@ def _scan(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[pa.RecordBat
             rows = np.zeros(len(starts), RUN)
             buckets = (anchors >> np.uint64(64 - bits)).astype(np.int64)
             rows["name"] = anchors << np.uint64(8) >> np.uint64(32) << np.uint64(32) | hashes >> np.uint64(32)
-            rows["rest"] = hashes >> np.uint64(24) & np.uint64(255)
+            rows["rest"] = hashes & np.uint64(0xFFFFFFFF)
             rows["id"], rows["tag"] = ids[row[starts]], tags[row[starts]]
             rows["start"], rows["count"] = offset[starts], counts
             if len(rows):

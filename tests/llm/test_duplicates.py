@@ -7,6 +7,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
@@ -110,6 +111,16 @@ def test_repeated_passages_match_brute_force(documents, monkeypatch):
     assert {i: r[1:] for i, r in found.items()} == _without_repeats(rows)
 
 
+def test_runs_are_equal_only_if_all_bits_of_their_hashes_are(monkeypatch):
+    batch = pa.record_batch({"id": [1, 2, 3], "tag": [0, 0, 0], "text": ["x" * 60, "y" * 60, "x" * 60]})
+    runs = (np.array([0, 60, 120]), np.full(3, 11), np.full(3, 1 << 40, np.uint64),
+            np.array([7 << 40, (7 << 40) + 1, 7 << 40], np.uint64))
+    monkeypatch.setattr(repeats, "window_runs", lambda data, ends: runs)
+    dealt = [row for part in repeats._scan(iter([batch]), 8) for row in part.to_pylist()]
+    covered = [i for row in dealt if row["bucket"] < 0 for i in repeats._unpack(row["runs"])["id"].tolist()]
+    assert covered == [3]
+
+
 def test_a_passage_of_very_many_documents_matches_brute_force(documents, monkeypatch):
     monkeypatch.setattr(repeats, "LEAST_FAIR_RUNS", 5)
     looked_up = []
