@@ -60,9 +60,12 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids of every document with the byte span of each token in the text."""
-    tokens = sentence_pieces.pieces("text", piece_model()).alias("pieces")
-    return docs.select("doc_id", "lang", "source", tokens).select("doc_id", "lang", "source", "pieces.*")
+    """Token ids of every document, the byte span of each token in the text, and the text decoded
+    from the ids."""
+    model = piece_model()
+    tokens = docs.select("doc_id", "lang", "source", sentence_pieces.pieces("text", model).alias("pieces"))
+    return tokens.select("doc_id", "lang", "source", "pieces.*",
+                         sentence_pieces.decoded("pieces.ids", model).alias("decoded"))
 
 
 STAGES = [

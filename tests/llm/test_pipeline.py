@@ -36,6 +36,13 @@ def test_steps_take_odd_and_empty_tables(spark, documents, odd_rows, workdir):
     assert copies.count() == 8 and copies.where("text = 'something else'").count() == 1
 
 
+def test_the_last_step_gives_the_text_back(spark, documents, workdir):
+    texts = {1: "one  two\tthree", 2: "é中𐍈 four", 3: ""}
+    found = corpus_pipeline.STAGES[-1][1](spark, documents([*texts.items(), (4, None)]), workdir).collect()
+    assert {r.doc_id: r.decoded for r in found} == texts | {4: ""}
+    assert all(r.ends[-1] == len(r.decoded.encode()) for r in found if r.ids)
+
+
 def test_further_columns_may_have_any_name(spark, documents, odd_rows, workdir, model):
     names = ["id", "body", "run", "tag", "w", "x", "row", "key", "rank", "shard", "print", "node", "text_hash",
              "count", "row_id", "component_id", "kept", "score", "a.b"]
