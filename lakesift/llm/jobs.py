@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakesift.llm import (contamination, exact_duplicates, language, quality, repeats, sentence_pieces, shards,
-                          simhash, token_counts, web_pages)
+from lakesift.llm import (contamination, exact_duplicates, language, minhash, quality, repeats, sentence_pieces,
+                          shards, simhash, token_counts, web_pages)
 from lakesift.llm.texts import held_out
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -78,3 +78,8 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def document_near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate group of every document."""
     return simhash.near_duplicates(_table(spark, folder, "documents"), shingle_words=3, max_bits=3)
+
+
+def document_shingle_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the first of those that share most of its word shingles."""
+    return minhash.near_duplicates(_table(spark, folder, "documents"), width=3, percent=85)
