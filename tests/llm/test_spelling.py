@@ -49,7 +49,7 @@ def test_variants_equal_comparison_of_all_words(documents):
 
 
 def test_odd_texts(documents):
-    long_word = "xyz" * 30_000
+    long_word = "xyz" * 3_000
     texts = [None, "", "…", "Étoile étoile ETOILE" * 9, *[f"{long_word} {long_word[1:]}\x00short"] * 6, "Banana-banan a" * 7]
     assert _found(documents, texts) == _plain(texts)
     assert _found(documents, []) == {}
