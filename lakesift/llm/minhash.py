@@ -32,12 +32,11 @@ THROWS = 8
 LOOK_ALIKE = 0.17
 # Pairs are dropped if their estimate lies so many standard errors below the similarity asked for.
 SAFE_ERRORS = 6
-# Rounds of comparing with one member of a band before its other members are compared.
-HEAD_ROUNDS = 2
-# Members of a band that one task compares with as many others, and pairs compared at a time.
-BLOCK_MEMBERS = 1 << 12
+# Pairs whose buckets are filled at a time.
 HELD_PAIRS = 1 << 16
-HELD_MEMBERS = 1 << 16
+# Numbers (shingles and registers) in one block of a band, and bytes of whole blocks that a task holds.
+BLOCK_NUMBERS = 1 << 21
+HELD_BYTES = 1 << 26
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -190,14 +189,19 @@ def _estimated(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(side("a"), "a").join(side("b"), "b").where(close("r_a", "r_b", "n_a", "n_b")).select("a", "b")
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, sets: DataFrame, width: int, percent: int) -> DataFrame:
-    """Pairs (a, b) whose whole sets have enough in common."""
-    pairs = stored(pairs, "close-pairs")
-    wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(sets, "node").select(
+def _shingles_of(nodes: DataFrame, docs: DataFrame, sets: DataFrame, width: int) -> DataFrame:
+    """The whole shingle sets ``s`` of some nodes, from the text of one document each."""
+    wanted = stored(nodes.select("node").distinct().join(sets, "node").select(
         "node", F.col("doc.id").alias("own_id"), F.col("doc.text_hash").alias("own_hash")), "compared-sets")
     same = F.col("id").eqNullSafe(F.col("own_id")) & (F.col("text_hash") == F.col("own_hash"))
     texts = docs.join(broadcast_small(wanted), same).select("node", "text").dropDuplicates(["node"])
-    shingles = stored(texts.select("node", _shingle_set("text", width).alias("s")), "shingle-sets")
+    return stored(texts.select("node", _shingle_set("text", width).alias("s")), "shingle-sets")
+
+
+def _confirmed(pairs: DataFrame, docs: DataFrame, sets: DataFrame, width: int, percent: int) -> DataFrame:
+    """Pairs (a, b) whose whole sets have enough in common."""
+    pairs = stored(pairs, "close-pairs")
+    shingles = _shingles_of(pairs.select(F.explode(F.array("a", "b")).alias("node")), docs, sets, width)
     side = lambda c: shingles.select(F.col("node").alias(c), F.col("s").alias(f"s_{c}"))
     common = F.size(F.array_intersect("s_a", "s_b"))
     union = F.size("s_a") + F.size("s_b") - common
@@ -205,70 +209,87 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, sets: DataFrame, width: int, p
         100 * common.cast("bigint") >= percent * union.cast("bigint")).select("a", "b"), "links")
 
 
-def _grouped(members: DataFrame, links: DataFrame) -> DataFrame:
-    """Members of bands with the component that links have put them in so far.
-
-    Bands that lie in one component hold nothing new and are dropped.
-    """
+def _apart(members: DataFrame, links: DataFrame) -> DataFrame:
+    """Members of the bands that hold more than one component of the links, with their component."""
     found = connected_components(links, "a", "b")
-    members = members.drop("component").join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    members = stored(members.select("band", "node", "component"), "band-members")
+    members = stored(members.join(found, "node", "left").withColumn("component", F.coalesce("component", "node")), "band-members")
     mixed = members.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     return stored(members.join(mixed.select("band"), "band", "left_semi"), "band-members")
 
 
-def _across(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs with close sketches among all members of a band that are in different components.
+def _block_links(block: pa.Table, percent: int) -> pa.RecordBatch:
+    """Links that join the components of each task's members, found by comparing all that ask with all others.
+
+    Sketches rule out most pairs; the whole sets decide on the rest. A pair that shares several bands
+    is compared in the first only, and not at all once other links have joined its components.
+    """
+    task, node, component, n, place = (block.column(c).to_numpy() for c in ("task", "node", "component", "n", "place"))
+    asks, registers, least = block.column("asks").to_numpy(), _rows(block.column("registers")), _least_estimate(percent)
+    bands = registers.reshape(-1, BANDS, BAND_BUCKETS)
+    sets = block.column("s").combine_chunks()
+    ends = np.cumsum(n)
+    values, codes = np.unique(sets.flatten().to_numpy(), return_inverse=True)
+    own, joined = np.zeros(len(values), bool), component.copy()
+    first, last = np.searchsorted(task, task), np.searchsorted(task, task, side="right")
+    found: list[tuple[int, int]] = []
+    for i in np.flatnonzero(asks):
+        labels = joined[first[i]:last[i]]
+        others = first[i] + np.flatnonzero(labels != joined[i])
+        others = others[similarity(registers[i], registers[others], n[i], n[others]) >= least]
+        others = others[(bands[i] == bands[others]).all(axis=2).argmax(axis=1) == place[i]]
+        own[codes[ends[i] - n[i]:ends[i]]] = True
+        for j in others:
+            if joined[i] != joined[j]:
+                common = np.count_nonzero(own[codes[ends[j] - n[j]:ends[j]]])
+                if 100 * common >= percent * (n[i] + n[j] - common):
+                    found.append((node[i], node[j]))
+                    labels[labels == joined[j]] = joined[i]
+        own[codes[ends[i] - n[i]:ends[i]]] = False
+    a, b = np.array(found, np.int64).reshape(-1, 2).T
+    return pa.record_batch({"a": a, "b": b})
+
+
+def _across(members: DataFrame, sets: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between members of one band that are in different components.
 
     Members outside the band's largest component are compared with all others. Large bands are dealt
-    out in blocks of both, so no task holds a whole one.
+    out in blocks of both, so no task holds a whole one. A task returns no more links than it has
+    members, however many pairs are close.
     """
-    sizes = members.groupBy("band", "component").agg(F.count("*").alias("size")).groupBy("band").agg(
+    rows = members.join(sets.select("node", "n", "registers"), "node").join(shingles, "node")
+    sizes = members.join(sets.select("node", (F.col("n") + BUCKETS // 4).alias("numbers")), "node").groupBy(
+        "band", "component").agg(F.sum("numbers").alias("size")).groupBy("band").agg(
         F.sum("size").alias("all"), F.max(F.struct("size", "component")).alias("largest"))
-    blocks = lambda count: F.ceil(count / BLOCK_MEMBERS)
+    blocks = lambda numbers: F.ceil(numbers / BLOCK_NUMBERS)
     sizes = sizes.select("band", F.col("largest.component").alias("largest"), blocks(F.col("all")).alias("columns"),
                          blocks(F.col("all") - F.col("largest.size")).alias("lines"))
-    rows = members.join(sizes, "band").join(sets.select("node", "n", "registers"), "node").withColumn(
-        "asks", F.col("component") != F.col("largest"))
-    place = lambda count: F.pmod(F.xxhash64("node"), F.col(count))
+    part = lambda count: F.pmod(F.xxhash64("node"), F.col(count))
     every = lambda count: F.sequence(F.lit(0).cast("bigint"), F.col(count) - 1)
-    asking = rows.where("asks").select("*", F.explode(every("columns")).alias("column"), place("lines").alias("line"))
-    asked = rows.withColumn("asks", F.lit(False)).select("*", F.explode(every("lines")).alias("line"), place("columns").alias("column"))
-    dealt = asking.unionByName(asked).select(F.xxhash64("band", "line", "column").alias("task"), "asks", "node", "component", "n", "registers")
-
-    least = _least_estimate(percent)
-
-    def compare(batch: pa.Table) -> Iterator[pa.RecordBatch]:
-        task, node, component, n = (batch.column(c).to_numpy() for c in ("task", "node", "component", "n"))
-        asks = batch.column("asks").to_numpy()
-        registers = _rows(batch.column("registers"))
-        asking = np.flatnonzero(asks)
-        first, last = np.searchsorted(task, task[asking]), np.searchsorted(task, task[asking], side="right")
-        ends = np.cumsum(last - first)
-        for at in range(0, int(ends[-1]) if len(ends) else 0, HELD_PAIRS):
-            pair = np.arange(at, min(at + HELD_PAIRS, int(ends[-1])))
-            of = np.searchsorted(ends, pair, side="right")
-            a, b = asking[of], last[of] - (ends[of] - pair)
-            apart = (component[a] != component[b]) & ~asks[b]
-            a, b = a[apart], b[apart]
-            near = similarity(registers[a], registers[b], n[a], n[b]) >= least
-            a, b = node[a[near]], node[b[near]]
-            yield pa.record_batch({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+    asks = F.col("component") != F.col("largest")
+    # In a band of one block, those that ask are among the others already.
+    asked = F.transform(every("lines"), lambda line: F.struct(
+        line.alias("line"), part("columns").alias("column"), (asks & (F.col("columns") == 1)).alias("asks")))
+    asking = F.when(asks & (F.col("columns") > 1), F.transform(every("columns"), lambda column: F.struct(
+        part("lines").alias("line"), column.alias("column"), F.lit(True).alias("asks"))))
+    none = F.array().cast("array<struct<line:bigint,column:bigint,asks:boolean>>")
+    dealt = rows.join(sizes, "band").select("*", F.explode(F.concat(asked, F.coalesce(asking, none))).alias("to"))
+    dealt = dealt.select(F.xxhash64("band", "to.line", "to.column").alias("task"), "to.asks", "place", "node", "component",
+                         "n", "registers", "s")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
         for batch in batches:
             table = pa.Table.from_batches([batch])
             held = table if held is None else pa.concat_tables([held, table])
-            if held.num_rows >= HELD_MEMBERS:
+            if held.nbytes >= HELD_BYTES:
                 whole = pc.index(held.column("task"), held.column("task")[-1]).as_py()
                 if whole:
-                    yield from compare(held.slice(0, whole).combine_chunks())
+                    yield _block_links(held.slice(0, whole), percent)
                     held = held.slice(whole)
         if held is not None and held.num_rows:
-            yield from compare(held.combine_chunks())
+            yield _block_links(held, percent)
 
-    return dealt.repartition("task").sortWithinPartitions("task").mapInArrow(search, "a bigint, b bigint").distinct()
+    return stored(dealt.repartition("task").sortWithinPartitions("task").mapInArrow(search, "a bigint, b bigint"), "links")
 
 
 def near_duplicates(docs: DataFrame, width: int = 3, percent: int = 85, id_col: str = "doc_id",
@@ -288,20 +309,15 @@ def near_duplicates(docs: DataFrame, width: int = 3, percent: int = 85, id_col:
         F.min(F.struct("id", "text_hash")).alias("doc"), F.min("id").alias("least"), F.first("registers").alias("registers"))
         .withColumn("node", F.monotonically_increasing_id()), "sets")
 
-    members = stored(sets.select("node", F.explode(_band_keys("registers")).alias("band")), "bands")
+    members = stored(sets.select("node", F.posexplode(_band_keys("registers")).alias("place", "band")), "bands")
     shared = members.groupBy("band").count().where("count > 1").select("band")
-    members = stored(members.join(shared, "band", "left_semi").withColumn("component", F.col("node")), "band-members")
-    links = None
-    for round_ in range(HEAD_ROUNDS):
-        # First the same head in all bands, then another one in each.
-        by = F.xxhash64("node", "band") if round_ else F.col("node")
-        heads = members.groupBy("band").agg(F.min_by(F.struct("node", "component"), by).alias("head"))
-        pairs = members.join(heads, "band").where(F.col("component") != F.col("head.component")).select(
-            F.least("node", "head.node").alias("a"), F.greatest("node", "head.node").alias("b")).distinct()
-        found = _confirmed(_estimated(pairs, sets, percent), docs, sets, width, percent)
-        links = found if links is None else links.union(found)
-        members = _grouped(members, links)
-    links = links.union(_confirmed(_across(members, sets, percent), docs, sets, width, percent))
+    members = stored(members.join(shared, "band", "left_semi"), "band-members")
+    # Comparing with one member of each band, the same in as many bands as possible, joins most copies.
+    heads = members.groupBy("band").agg(F.min("node").alias("head"))
+    pairs = members.join(heads, "band").where("node != head").select(F.col("head").alias("a"), F.col("node").alias("b")).distinct()
+    links = _confirmed(_estimated(pairs, sets, percent), docs, sets, width, percent)
+    members = _apart(members, links)
+    links = links.union(_across(members, sets, _shingles_of(members, docs, sets, width), percent))
 
     grouped = sets.join(connected_components(links, "a", "b"), "node", "left").withColumn(
         "component", F.coalesce("component", "node"))

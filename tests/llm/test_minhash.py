@@ -50,8 +50,7 @@ def test_groups_equal_all_pairs(spark, documents, odd_rows):
 
 
 def test_large_bands_are_compared_in_blocks(spark, documents, monkeypatch):
-    monkeypatch.setattr(minhash, "HEAD_ROUNDS", 1)
-    monkeypatch.setattr(minhash, "BLOCK_MEMBERS", 7)
+    monkeypatch.setattr(minhash, "BLOCK_NUMBERS", 1000)
     rows = _near_copies(120, seed=2)
     assert sorted(map(tuple, minhash.near_duplicates(documents(rows)).collect()), key=repr) == _plain(rows)
 
