@@ -25,3 +25,19 @@ REPORT_LISTING_MARKET_SQL = (
     "count(*) FILTER (listing_status = 'Active') AS active_listings, median(property_pricing) AS median_price, "
     "median(property_pricing / area_sqft) FILTER (area_sqft > 0) AS median_price_per_sqft "
     f"FROM ({CURRENT_LISTINGS_SQL}) GROUP BY ROLLUP (property_state, property_type)")
+PRICE_LISTINGS_AS_OF_SQL = (
+    "SELECT c.profile_id, c.batch_id, c.record_created_timestamp, l.property_id, l.property_pricing, "
+    "l.record_created_timestamp AS listing_timestamp FROM contact_batches c ASOF LEFT JOIN ("
+    "SELECT * FROM listing_batches QUALIFY row_number() OVER (PARTITION BY profile_id, record_created_timestamp "
+    "ORDER BY property_id DESC NULLS LAST, property_pricing DESC NULLS LAST) = 1) l "
+    "ON c.profile_id = l.profile_id AND c.record_created_timestamp >= l.record_created_timestamp")
+_PERIODS = (
+    "SELECT *, open_from < coalesce(open_until, 'infinity'::DATE) AS was_open FROM ("
+    "SELECT property_id, realtor_name, listed_date AS open_from, CASE WHEN listing_status IN ('Sold', 'Withdrawn') "
+    f"THEN record_created_timestamp::DATE END AS open_until FROM ({CURRENT_LISTINGS_SQL}))")
+FIND_OVERLAPPING_LISTINGS_SQL = (
+    f"WITH p AS ({_PERIODS}) SELECT a.property_id, a.realtor_name, a.open_from, a.open_until, "
+    "count(b.property_id) AS overlapping FROM p a LEFT JOIN p b ON a.realtor_name = b.realtor_name "
+    "AND a.property_id <> b.property_id AND a.was_open AND b.was_open "
+    "AND a.open_from < coalesce(b.open_until, 'infinity'::DATE) AND b.open_from < coalesce(a.open_until, 'infinity'::DATE) "
+    "GROUP BY ALL")
