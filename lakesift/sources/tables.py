@@ -6,7 +6,7 @@ Layout of a table folder::
     <table>/_columns/<n>/                  empty Parquet datasets holding the table schema; the
                                            newest complete one counts
     <table>/_journal/<id>.<n>.{started,done}  attempts at writing a batch
-    <table>/_arrivals/<name>/<n>/          rows appended once under a name, until they are in place
+    <table>/_streamed/batch_id=<id>/_arrival=<name>/  rows appended once under a name
 
 ``_columns`` records the table's columns in first-seen order. Readers scan the data under that
 schema, so a column added by a later batch reads NULL in older batches without a footer-merging
@@ -29,7 +29,7 @@ from lakesift.sources import fs
 
 SCHEMA_FOLDER = "_columns"
 JOURNAL_FOLDER = "_journal"
-ARRIVALS_FOLDER = "_arrivals"
+STREAMED_FOLDER, ARRIVAL_COLUMN = "_streamed", "_arrival"
 
 
 class SchemaConflictError(ValueError):
@@ -90,8 +90,10 @@ def read_table(spark: SparkSession, table: str) -> DataFrame:
     schema = stored_schema(spark, table)
     if schema is None:
         return spark.read.option("mergeSchema", "true").parquet(table)
-    df = spark.read.schema(schema).parquet(table)
-    return df.select(*[F.col(f"`{f.name}`") for f in schema.fields])
+    parts = [p for p in (table, f"{table.rstrip('/')}/{STREAMED_FOLDER}")
+             if any(n.startswith(f"{BATCH_COLUMN}=") for n in fs.list_dirs(spark, p))] or [table]
+    rows = [spark.read.schema(schema).parquet(p).select(*[F.col(f"`{f.name}`") for f in schema.fields]) for p in parts]
+    return rows[0] if len(rows) == 1 else rows[0].unionAll(rows[1])
 
 
 def _aligned(df: DataFrame, schema: StructType) -> DataFrame:
@@ -118,24 +120,23 @@ def append_evolving(df: DataFrame, table: str, partition_by: Sequence[str] = (BA
 
 
 def append_once(df: DataFrame, table: str, name: str) -> None:
-    """Append ``df``, which holds a batch id, unless its rows are in the table under ``name``.
-
-    The rows are written aside first; their files then move into the batch folders one by one.
-    Repeated after a stop, it finds the rows that were written to their end and moves the rest.
-    """
+    """Append ``df``, which holds a batch id, under a name; repeating it replaces what it wrote before."""
     spark = df.sparkSession
-    aside = f"{table.rstrip('/')}/{ARRIVALS_FOLDER}/{name}"
-    attempt = newest_complete(spark, aside)
-    if not attempt:
-        current = stored_schema(spark, table)
-        schema = evolve_schema(current, df.schema)
-        attempt = max((int(n) for n in fs.list_dirs(spark, aside)), default=0) + 1
-        # Columns are recorded first, so that no reader misses them once the files move.
-        _save_schema(spark, table, schema, current)
-        _aligned(df, schema).write.partitionBy(BATCH_COLUMN).parquet(f"{aside}/{attempt}")
-    for folder in fs.list_dirs(spark, f"{aside}/{attempt}"):
-        for part in fs.list_entries(spark, f"{aside}/{attempt}/{folder}"):
-            fs.move_file(spark, f"{aside}/{attempt}/{folder}/{part}", f"{table.rstrip('/')}/{folder}")
+    current = stored_schema(spark, table)
+    schema = evolve_schema(current, df.schema)
+    (_aligned(df, schema).withColumn(ARRIVAL_COLUMN, F.lit(name)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(BATCH_COLUMN, ARRIVAL_COLUMN)
+     .parquet(f"{table.rstrip('/')}/{STREAMED_FOLDER}"))
+    _save_schema(spark, table, schema, current)
+
+
+def _drop_streamed(rows: DataFrame, table: str, batch_ids: Iterable[int]) -> None:
+    """Empty what was appended under names to these batches, whose whole content is being replaced."""
+    streamed = f"{table.rstrip('/')}/{STREAMED_FOLDER}"
+    folders = set(fs.list_dirs(rows.sparkSession, streamed))
+    for folder in sorted({f"{BATCH_COLUMN}={int(b)}" for b in batch_ids} & folders):
+        rows.limit(0).withColumn(ARRIVAL_COLUMN, F.lit("")).write.mode("overwrite").option(
+            "partitionOverwriteMode", "static").partitionBy(ARRIVAL_COLUMN).parquet(f"{streamed}/{folder}")
 
 
 def replace_batch(df: DataFrame, table: str, batch_id: int) -> None:
@@ -151,6 +152,7 @@ def replace_batch(df: DataFrame, table: str, batch_id: int) -> None:
     data_schema = StructType([f for f in schema.fields if f.name != BATCH_COLUMN])
     rows = _aligned(df.drop(BATCH_COLUMN) if BATCH_COLUMN in df.columns else df, data_schema)
     rows.write.mode("overwrite").parquet(f"{table.rstrip('/')}/{BATCH_COLUMN}={int(batch_id)}")
+    _drop_streamed(rows, table, [batch_id])
     _save_schema(spark, table, schema, current)
 
 
@@ -198,6 +200,8 @@ def replace_batches(df: DataFrame, table: str, batch_ids: Iterable[int] = ()) ->
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(BATCH_COLUMN).parquet(table))
     _save_schema(spark, table, schema, current)
+    if fs.exists(spark, f"{table.rstrip('/')}/{STREAMED_FOLDER}"):
+        _drop_streamed(df.drop(BATCH_COLUMN), table, [*batch_ids, *(r[0] for r in df.select(BATCH_COLUMN).distinct().collect())])
     wanted = {int(b) for b in batch_ids} & {
         int(n.split("=", 1)[1]) for n in fs.list_dirs(spark, table) if n.startswith(f"{BATCH_COLUMN}=")}
     if wanted:

@@ -7,7 +7,7 @@ that arrive late in an old batch folder. The batch id comes from the folder name
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,8 +16,8 @@ from pyspark.sql.types import StructType
 
 from lakesift.operators.batches import BATCH_COLUMN
 from lakesift.operators.current import newest_rows
-from lakesift.sources import fs
-from lakesift.sources.tables import append_once, newest_complete
+from lakesift.sources.tables import append_once
+from lakesift.streaming.derived import read_derived_table, start_derived_table, start_stream, stream_id
 
 # Longer than any file has existed, so that none is skipped for being older than the newest one.
 MAX_FILE_AGE = "100000d"
@@ -40,13 +40,6 @@ def landing_stream(spark: SparkSession, landing_root: str, schema: StructType |
     return reader.parquet(files).withColumn(BATCH_COLUMN, folder.cast("int")).where(F.col(BATCH_COLUMN).isNotNull())
 
 
-def _start(rows: DataFrame, take: Callable[[DataFrame, int], None], checkpoint: str,
-           available_now: bool) -> StreamingQuery:
-    writer = rows.writeStream.foreachBatch(take).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start()
-
-
 def start_raw_ingest(spark: SparkSession, landing_root: str, raw_table: str, checkpoint: str,
                      schema: StructType | None = None, available_now: bool = True,
                      max_files_per_trigger: int | None = None) -> StreamingQuery:
@@ -56,11 +49,9 @@ def start_raw_ingest(spark: SparkSession, landing_root: str, raw_table: str, che
     micro-batch is appended exactly once, also when it is repeated after a failure.
     """
     def take(rows: DataFrame, number: int) -> None:
-        # The checkpoint's own id: a new checkpoint counts its micro-batches from zero again.
-        stream = spark.read.json(f"{checkpoint.rstrip('/')}/metadata").first()["id"]
-        append_once(rows, raw_table, f"{stream}-{number}")
+        append_once(rows, raw_table, f"{stream_id(spark, checkpoint)}-{number}")
 
-    return _start(landing_stream(spark, landing_root, schema, max_files_per_trigger), take, checkpoint, available_now)
+    return start_stream(landing_stream(spark, landing_root, schema, max_files_per_trigger), take, checkpoint, available_now)
 
 
 def start_current_rows(spark: SparkSession, landing_root: str, table: str, checkpoint: str, key: str,
@@ -68,29 +59,16 @@ def start_current_rows(spark: SparkSession, landing_root: str, table: str, check
                        max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep the newest row of every ``key`` in ``table``, whatever order files arrive in.
 
-    Rows of one batch and landing time are ranked by their values, ``columns`` first. Every
-    micro-batch writes the next version of the table from the last one and its own rows, so it
-    costs as much as the current rows, not the history; take many files at a time. Repeating one
-    after a failure changes nothing. Versions that this run made are removed two versions later.
+    Rows of one batch and landing time are ranked by their values, ``columns`` first.
     """
-    made: list[str] = []
-
-    def take(rows: DataFrame, _: int) -> None:
-        version = newest_complete(spark, table)
-        if version:
-            rows = spark.read.parquet(f"{table}/{version}").unionByName(rows, allowMissingColumns=True)
+    def newest(rows: DataFrame) -> DataFrame:
         order = [c for c in columns if c in rows.columns]
-        rows = rows.select(*order, *[c for c in rows.columns if c not in order])
-        # Beyond any version that was not written to its end.
-        number = max((int(n) for n in fs.list_dirs(spark, table) if n.isdigit()), default=0) + 1
-        newest_rows(rows, key).write.parquet(f"{table}/{number}")
-        made.append(f"{table}/{number}")
-        if len(made) > 2:
-            fs.remove_dir(spark, made.pop(0))
+        return newest_rows(rows.select(*order, *sorted(set(rows.columns) - set(order))), key)
 
-    return _start(landing_stream(spark, landing_root, None, max_files_per_trigger), take, checkpoint, available_now)
+    return start_derived_table(landing_stream(spark, landing_root, None, max_files_per_trigger), table, checkpoint, key, newest,
+                               available_now=available_now)
 
 
 def read_current_rows(spark: SparkSession, table: str) -> DataFrame:
-    """The newest complete version of a table kept by :func:`start_current_rows`."""
-    return spark.read.parquet(f"{table}/{newest_complete(spark, table)}")
+    """The rows of a table kept by :func:`start_current_rows`."""
+    return read_derived_table(spark, table)

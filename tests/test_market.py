@@ -39,3 +39,19 @@ def test_medians_of_one_large_and_many_small_groups(spark):
             groups.setdefault(g, []).append(v)
     found = exact_medians(spark.createDataFrame(rows, "g string, v double"), ["g"], "v", "m")
     assert {r.g: r.m for r in found.collect()} == {g: statistics.median(v) for g, v in groups.items()}
+
+
+def test_batch_ranges_stay_within_their_bounds(spark, small):
+    found = market.summarize_batch_ranges(spark, small).collect()
+    rows = duckdb_over(small).sql("SELECT batch_id, property_id, profile_id, property_pricing FROM listing_batches").fetchall()
+    batches = sorted({r[0] for r in rows})
+    assert len(found) == len(batches) * (len(batches) + 1) // 2
+    for r in found:
+        own = [x for x in rows if r.from_batch_id <= x[0] <= r.to_batch_id]
+        assert r.row_count == len(own)
+        for value, column in ((r.properties, 1), (r.owners, 2)):
+            exact = len({x[column] for x in own})
+            assert abs(value - exact) <= max(1, exact * 0.05)
+        for value, share in ((r.median_price, 0.5), (r.p90_price, 0.9)):
+            assert sum(x[3] <= value for x in own) >= (share - 0.02) * len(own)
+            assert sum(x[3] < value for x in own) <= (share + 0.02) * len(own)
