@@ -4,7 +4,8 @@ Fingerprints that differ in at most ``max_bits`` of 64 bits agree in at least on
 ``max_bits + 1`` blocks of bits. Each distinct fingerprint is therefore sent to one shard per
 block, named by the block's value, and a shard searches itself with a BK-tree: a child hangs on
 its parent's edge numbered with their Hamming distance, and a search at distance ``d`` from a
-node follows only the edges from ``d - max_bits`` to ``d + max_bits``.
+node follows only the edges from ``d - max_bits`` to ``d + max_bits``. A shard with very many fingerprints is
+split in the same way by its other bits, so no task searches a large one.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from lakesift.operators.components import connected_components
-from lakesift.llm.texts import text_runs
+from lakesift.llm.texts import broadcast_small, text_runs
 from lakesift.session import stored
 
 BITS = 64
@@ -27,6 +28,8 @@ HASH_SEED = 42
 # Nodes that a search compares at a time, and rows of whole shards that a task searches at once.
 FRONTIER = 1 << 20
 SHARD_ROWS = 1 << 18
+# Fingerprints in a shard beyond which it is split.
+LARGE_SHARD = 1 << 13
 
 
 def fingerprint_of(text: str, shingle_words: int) -> int:
@@ -133,19 +136,46 @@ def _shard_links(values: np.ndarray, shards: np.ndarray, radius: int) -> pa.Reco
     return pa.record_batch({"a": values[tied].view(np.int64), "b": values[labels[tied]].view(np.int64)})
 
 
+def _bits(value: Column, low: int, high: int) -> Column:
+    """Bits ``low`` to ``high - 1`` of a 64-bit number."""
+    return F.shiftrightunsigned(F.shiftleft(value, BITS - high), BITS - high + low)
+
+
+def _parts(value: Column, width: int, max_bits: int) -> list[Column]:
+    """The lowest ``width`` bits in ``max_bits + 1`` parts, one of which two close numbers share."""
+    bounds = [width * i // (max_bits + 1) for i in range(max_bits + 2)]
+    return [_bits(value, low, high) for low, high in zip(bounds, bounds[1:])]
+
+
+def _sharded(fingerprints: DataFrame, column: str, max_bits: int) -> DataFrame:
+    """Every fingerprint (``value``) with each of its shards; two close ones meet in at least one.
+
+    Fingerprints that share a block differ by at most ``max_bits`` in the others too, so large shards
+    are split by parts of the other bits without losing a pair.
+    """
+    value, blocks = F.col(column), max_bits + 1
+    bounds = [BITS * i // blocks for i in range(blocks + 1)]
+    places = []
+    for i, (low, high) in enumerate(zip(bounds, bounds[1:])):
+        above = F.shiftleft(_bits(value, high, BITS), low) if high < BITS else F.lit(0).cast("bigint")
+        rest = above.bitwiseOR(_bits(value, 0, low)) if low else above
+        inner = F.array(*[F.xxhash64(F.lit(i), _bits(value, low, high), F.lit(j), part)
+                          for j, part in enumerate(_parts(rest, BITS - high + low, max_bits))])
+        places.append(F.struct((_bits(value, low, high) * blocks + i).alias("shard"), inner.alias("inner")))
+    rows = fingerprints.select(value.alias("value"), F.explode(F.array(*places)).alias("p")).select("value", "p.*")
+    # There are no more shards than values of a block, so their list stays small.
+    large = rows.groupBy("shard").agg(F.count("*").alias("size")).where(F.col("size") > LARGE_SHARD)
+    return rows.join(broadcast_small(stored(large, "large-shards")), "shard", "left").select("value", F.explode(
+        F.when(F.col("size").isNull(), F.array("shard")).otherwise(F.col("inner"))).alias("shard"))
+
+
 def near_links(fingerprints: DataFrame, column: str, max_bits: int) -> DataFrame:
     """Links (a, b) that connect all distinct fingerprints at most ``max_bits`` bits apart.
 
     They span the same groups as all such pairs do, with at most one link per fingerprint and
     shard, so a large group never becomes all its pairs.
     """
-    blocks = max_bits + 1
-    bounds = [BITS * i // blocks for i in range(blocks + 1)]
-    keys = F.array(*[
-        F.shiftrightunsigned(F.shiftleft(F.col(column), BITS - high), BITS - high + low) * blocks + i
-        for i, (low, high) in enumerate(zip(bounds, bounds[1:]))])
-    sharded = (fingerprints.select(F.col(column).alias("value"), F.explode(keys).alias("shard"))
-               .repartition("shard").sortWithinPartitions("shard"))
+    sharded = _sharded(fingerprints, column, max_bits).repartition("shard").sortWithinPartitions("shard")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[np.ndarray, np.ndarray]] = []

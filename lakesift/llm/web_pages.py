@@ -11,8 +11,10 @@ with few pages. Copies of a page count as one page.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from hashlib import blake2b
 from html import unescape
 
 import pyarrow as pa
@@ -42,6 +44,12 @@ APART = frozenset("nav footer aside form head menu dialog button".split())
 HEAD_PARTS = frozenset("html head base link meta".split())
 # Elements that hold the article; their classes tell about the page, not about a part beside it.
 WHOLE = frozenset("html body main article".split())
+# A class, id or role with one of these words names a part beside the article, as "main-menu" does,
+# unless another word says that it tells about the page: "no-sidebar", "has-comments".
+SIDE_WORDS = frozenset(
+    "ad ads advert advertisement advertising breadcrumb breadcrumbs comments cookie cookies disqus menu nav "
+    "navbar navigation newsletter related sidebar".split())
+PAGE_WORDS = frozenset("has layout no non not off on open page without with".split())
 # A class, id or role names a part beside the article if it consists of these words, with or
 # without neutral ones: "site-footer" does, "no-sidebar" and "entry-header" do not.
 APART_WORDS = frozenset(
@@ -49,9 +57,11 @@ APART_WORDS = frozenset(
     "consent disqus footer header masthead menu nav navbar navigation newsletter notice popup promo related "
     "replies share sidebar social sponsor sponsored subscribe toolbar widget alert modal signup login "
     "complementary contentinfo search".split())
-NEUTRAL_WORDS = frozenset("site area list links".split())
+NEUTRAL_WORDS = frozenset("site area bar box form global list links section slot".split())
 # Nodes and texts seen on fewer different pages of a host are never removed for being repeated.
 LEAST_PAGES = 10
+# An article or main part counts as the page's main text unless the text outside is so many times longer.
+LONGER_OUTSIDE = 3
 # Importance, as a share of the host's most important node, below which a repeated text is removed.
 LEAST_SHARE = 0.5
 
@@ -74,18 +84,22 @@ class OpenTag:
 def names_apart(name: str) -> bool:
     """Whether a whole class, id or role names a part beside the article."""
     words = {w for w in re.split(r"[^a-z]+", name) if w}
+    if not SIDE_WORDS.isdisjoint(words) and PAGE_WORDS.isdisjoint(words):
+        return True
     return not APART_WORDS.isdisjoint(words) and words <= APART_WORDS | NEUTRAL_WORDS
 
 
 def blocks_of(html: str) -> list[tuple[str, str]]:
     """Blocks of text of one page that may belong to the article, in order: (style node, text).
 
-    Where a page marks its article or main part, only blocks inside it count. Articles within a
-    part beside it count where the page has no other text.
+    Where a page marks its article or main part, only blocks inside it count, unless most of the text is
+    elsewhere: then the marked part is a teaser. Articles within a part beside it count where the page
+    has no other text. Style nodes are named by short hashes, so deep pages take no more room.
     """
     found: list[tuple[str, str, int]] = []
     open_tags = [OpenTag("", "", False, 0)]
     parts: list[str] = []
+    opened: Counter[str] = Counter()
 
     def close_block() -> None:
         """End the text of the innermost block, without what inline parts beside it hold."""
@@ -102,7 +116,7 @@ def blocks_of(html: str) -> list[tuple[str, str]]:
     def close_head() -> None:
         if open_tags[-1].name == "head":
             close_block()
-            open_tags.pop()
+            opened[open_tags.pop().name] -= 1
 
     at = 0
     for tag in TAG.finditer(html):
@@ -116,12 +130,17 @@ def blocks_of(html: str) -> list[tuple[str, str]]:
         if name == "br":
             parts.append(" ")
         if tag["end"]:
+            if not opened[name]:
+                continue
             depth = next((i for i in range(len(open_tags) - 1, 0, -1) if open_tags[i].name == name), 0)
             if depth and open_tags[depth].cut is None:
                 close_block()
-                del open_tags[depth:]
             elif depth and all(t.cut is not None for t in open_tags[depth:]):
-                del parts[open_tags[depth].cut:], open_tags[depth:]
+                del parts[open_tags[depth].cut:]
+            else:
+                continue
+            opened.subtract(t.name for t in open_tags[depth:])
+            del open_tags[depth:]
             continue
         if not name or name in VOID and name != "hr":
             continue
@@ -131,25 +150,33 @@ def blocks_of(html: str) -> list[tuple[str, str]]:
         if name not in BLOCKS:
             if beside:
                 open_tags.append(OpenTag(name, open_tags[-1].path, True, open_tags[-1].inside, len(parts)))
+                opened[name] += 1
             continue
         close_block()
         if name == "hr":
             continue
         if name in SIBLINGS and open_tags[-1].name == name:
-            open_tags.pop()
+            opened[open_tags.pop().name] -= 1
         inside, apart = open_tags[-1].inside, open_tags[-1].apart
         if name == "main" or name == "article" and not apart:
             inside, apart = inside if name == "article" and inside else 1, False
         elif name == "article":
             inside, apart = -1, False
         apart = apart or beside or (name == "header" and not inside)
-        open_tags.append(OpenTag(name, f"{open_tags[-1].path}/{'.'.join([name, *style])}", apart, inside))
+        path = blake2b(f"{open_tags[-1].path}/{'.'.join([name, *style])}".encode(), digest_size=8).hexdigest()
+        open_tags.append(OpenTag(name, path, apart, inside))
+        opened[name] += 1
     if html[at:].strip():
         close_head()
     parts.append(html[at:])
     close_block()
-    levels = {inside for _, _, inside in found}
-    return [(path, text) for path, text, inside in found if inside == max(levels)]
+    lengths: Counter[int] = Counter()
+    for _, text, inside in found:
+        lengths[inside] += len(text)
+    main = max(lengths, default=0)
+    if lengths[0] > LONGER_OUTSIDE * lengths[main]:
+        main = 0
+    return [(path, text) for path, text, inside in found if inside == main]
 
 
 def page_blocks(html: Column | str) -> Column:

@@ -13,6 +13,7 @@ import xxhash
 
 from lakesift.llm import exact_duplicates, repeats, simhash
 from lakesift.operators.components import connected_components
+from lakesift.operators.components import connected_components
 
 
 def _by_id(df):
@@ -147,3 +148,21 @@ def test_empty_tables(documents):
     assert exact_duplicates.exact_duplicates(none).count() == 0
     assert simhash.near_duplicates(none).count() == 0
     assert repeats.remove_repeats(none).count() == 0
+
+
+def test_split_shards_lose_no_near_fingerprint(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "LARGE_SHARD", 3)
+    draw = random.Random(9)
+    # Made-up fingerprints that share their lowest 16 bits, many of them a few bits apart.
+    roots = [draw.getrandbits(48) << 16 | 0xABCD for _ in range(40)]
+    values = list({r ^ sum(1 << b for b in draw.sample(range(64), draw.randrange(5))) for r in roots for _ in range(8)})
+    signed = [v - (1 << 64) if v >> 63 else v for v in values]
+    label = {v: v for v in signed}
+    for v, x in zip(values, signed):
+        for w, y in zip(values, signed):
+            if (v ^ w).bit_count() <= 3 and label[x] != label[y]:
+                old, new = sorted((label[x], label[y]), reverse=True)
+                label = {k: new if c == old else c for k, c in label.items()}
+    links = simhash.near_links(spark.createDataFrame([(v,) for v in signed], "print bigint"), "print", 3)
+    found = {r.node: r.component for r in connected_components(links, "a", "b").collect()}
+    assert {v: found.get(v, v) for v in signed} == label

@@ -232,3 +232,27 @@ def test_copies_and_repeats_within_a_page_are_no_sign_of_a_menu(spark):
     for i, (url, html) in enumerate(rows[:111]):
         assert found[i].split("\n") == [t for _, t in web_pages.blocks_of(html)], url
     assert [found[111 + i] for i in range(5)] == ["Story 0", "Story 1", "Story 2", "Only here\nStory 3", "Story 4"]
+
+
+@pytest.mark.parametrize("side", [
+    "main-menu", "top-nav", "left-sidebar", "ad-slot", "cookie-bar", "comment-form", "post-comments", "related-posts"])
+def test_parts_named_for_the_side_are_left_out(side):
+    page = f'<body><h1>A</h1><div class="{side}"><p>Not this</p></div><p>B</body>'
+    assert [t for _, t in web_pages.blocks_of(page)] == ["A", "B"]
+
+
+def test_a_teaser_is_not_taken_for_the_article():
+    page = f'<article><p>Read on</article><div id="content"><h1>A</h1><p>{"Story. " * 20}</div>'
+    assert [t for _, t in web_pages.blocks_of(page)] == ["A", ("Story. " * 20).strip()]
+
+
+def test_deep_and_long_pages_stay_small():
+    blocks = web_pages.blocks_of("<div>x" * 170_000 + "</p></section>" * 1000)
+    assert len(blocks) == 170_000 and max(len(node) for node, _ in blocks) <= 16
+
+
+def test_a_menu_without_a_telling_name_is_removed(spark):
+    rows = [(i, "https://site.example/", f'<div class="x7"><ul><li>Home<li>Prices</ul></div><div class="y2"><p>Story {i}</div>', 1)
+            for i in range(30)]
+    pages = spark.createDataFrame(rows, "page_id bigint, url string, html string, host int")
+    assert {r.text for r in web_pages.extract_main_text(pages).collect()} == {f"Story {i}" for i in range(30)}
