@@ -256,7 +256,6 @@ def _across(members: DataFrame, sets: DataFrame, shingles: DataFrame, percent: i
     out in blocks of both, so no task holds a whole one. A task returns no more links than it has
     members, however many pairs are close.
     """
-    rows = members.join(sets.select("node", "n", "registers"), "node").join(shingles, "node")
     sizes = members.join(sets.select("node", (F.col("n") + BUCKETS // 4).alias("numbers")), "node").groupBy(
         "band", "component").agg(F.sum("numbers").alias("size")).groupBy("band").agg(
         F.sum("size").alias("all"), F.max(F.struct("size", "component")).alias("largest"))
@@ -272,9 +271,10 @@ def _across(members: DataFrame, sets: DataFrame, shingles: DataFrame, percent: i
     asking = F.when(asks & (F.col("columns") > 1), F.transform(every("columns"), lambda column: F.struct(
         part("lines").alias("line"), column.alias("column"), F.lit(True).alias("asks"))))
     none = F.array().cast("array<struct<line:bigint,column:bigint,asks:boolean>>")
-    dealt = rows.join(sizes, "band").select("*", F.explode(F.concat(asked, F.coalesce(asking, none))).alias("to"))
-    dealt = dealt.select(F.xxhash64("band", "to.line", "to.column").alias("task"), "to.asks", "place", "node", "component",
-                         "n", "registers", "s")
+    dealt = members.join(sizes, "band").select("*", F.explode(F.concat(asked, F.coalesce(asking, none))).alias("to"))
+    # Sets are large, so they join last and move only once more.
+    dealt = dealt.select(F.xxhash64("band", "to.line", "to.column").alias("task"), "to.asks", "place", "node", "component").join(
+        sets.select("node", "n", "registers").join(shingles, "node"), "node")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
