@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from lakesift.operators.cleanse import standardize_full_name, strip_special_chars
 from lakesift.operators.current import exact_medians, newest_rows
+from lakesift.operators.frequent import frequent_groups
+from lakesift.operators.nearest import nearest
 from lakesift.operators.ordered import as_of_join
 from lakesift.session import new_scratch_path, stored
 
@@ -17,6 +19,10 @@ from lakesift.session import new_scratch_path, stored
 DISTINCT_BITS = 14
 QUANTILE_SIZE = 1000
 
+# What market segments are made of, and the smallest share of all listings that is reported.
+SEGMENT_ATTRIBUTES = ("property_state", "property_type", "bedrooms", "agency_name", "contact_source", "listing_status")
+SEGMENT_PERCENT = 1
+
 
 def _load(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
@@ -108,6 +114,26 @@ def find_overlapping_listings(spark: SparkSession, root: str) -> DataFrame:
                 F.when(was_open, F.col("opened_before") - F.col("closed_by") - 1), F.lit(0)).cast("bigint").alias("overlapping")))
 
 
+def find_comparable_listings(spark: SparkSession, root: str) -> DataFrame:
+    """The five current listings of the same state that are nearest to each one in price and area.
+
+    Differences count relative to the listing's own price and area. Listings without a positive price
+    and area have no comparables and are nobody's.
+    """
+    current = newest_rows(_load(spark, root, "listing_batches"), "property_id")
+    return nearest(current, "property_id", "property_state", "property_pricing", "area_sqft", 5).withColumnRenamed(
+        "neighbour", "comparable_property_id")
+
+
+def find_frequent_listing_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Every market segment that holds at least one percent of the current listings.
+
+    A segment is any choice of listing attributes with one value for each, NULL included.
+    """
+    current = newest_rows(_load(spark, root, "listing_batches"), "property_id")
+    return frequent_groups(current, SEGMENT_ATTRIBUTES, SEGMENT_PERCENT, "listings")
+
+
 def store_batch_summaries(listings: DataFrame, table: str) -> None:
     """Write one summary per batch to ``table``: its row count and sketches of ids, owners and prices.
 

@@ -41,3 +41,16 @@ FIND_OVERLAPPING_LISTINGS_SQL = (
     "AND a.property_id <> b.property_id AND a.was_open AND b.was_open "
     "AND a.open_from < coalesce(b.open_until, 'infinity'::DATE) AND b.open_from < coalesce(a.open_until, 'infinity'::DATE) "
     "GROUP BY ALL")
+FIND_COMPARABLE_LISTINGS_SQL = (
+    f"WITH c AS (SELECT property_id AS id, property_state AS s, property_pricing AS p, area_sqft AS a FROM ({CURRENT_LISTINGS_SQL}) "
+    "WHERE property_pricing > 0 AND area_sqft > 0), pairs AS (SELECT x.id AS property_id, y.id AS comparable_property_id, "
+    "abs(x.p - y.p) / x.p + abs(x.a - y.a) / x.a AS distance FROM c x JOIN c y ON x.s = y.s AND x.id <> y.id) "
+    "SELECT property_id, row_number() OVER (PARTITION BY property_id ORDER BY distance, comparable_property_id)::INTEGER AS rank, "
+    "comparable_property_id, distance FROM pairs QUALIFY rank <= 5")
+_SEGMENT_ATTRIBUTES = ("property_state", "property_type", "bedrooms", "agency_name", "contact_source", "listing_status")
+_CHOSEN = ", ".join(f"{{'name': '{a}', 'value': {a}::VARCHAR, 'left_out': grouping({a})}}" for a in _SEGMENT_ATTRIBUTES)
+FIND_FREQUENT_LISTING_GROUPS_SQL = (
+    f"WITH c AS ({CURRENT_LISTINGS_SQL}), g AS (SELECT list_filter([{_CHOSEN}], lambda x: x.left_out = 0) AS chosen, count(*) AS listings "
+    f"FROM c GROUP BY CUBE ({', '.join(_SEGMENT_ATTRIBUTES)})) "
+    "SELECT list_transform(chosen, lambda x: x.name) AS attributes, list_transform(chosen, lambda x: x.value) AS group_values, listings "
+    "FROM g WHERE len(chosen) > 0 AND 100 * listings >= (SELECT count(*) FROM c)")

@@ -13,7 +13,8 @@ from lakesift.plans import market, market_sql
 
 @pytest.mark.parametrize("folder", ["small", "odd"])
 @pytest.mark.parametrize("name", [
-    "build_owner_portfolios", "report_listing_market", "price_listings_as_of", "find_overlapping_listings"])
+    "build_owner_portfolios", "report_listing_market", "price_listings_as_of", "find_overlapping_listings",
+    "find_comparable_listings", "find_frequent_listing_groups"])
 def test_report_matches_sql(spark, request, folder, name):
     root = request.getfixturevalue(folder)
     df = getattr(market, name)(spark, root)
