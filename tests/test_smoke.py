@@ -77,3 +77,31 @@ def test_suite_appends_its_rows_in_one_write(spark, small, workdir):
         spark, small, run=jobs.Run("20260101000001", jobs.STANDARD_RUN.time, "second-run"),
         report_table=location)
     assert spark.read.parquet(location).count() == rows.count() + again.count()
+
+
+@pytest.mark.parametrize("folder", ["small", "odd"])
+def test_single_check_returns_its_rows(spark, request, folder):
+    root = request.getfixturevalue(folder)
+    blank = duckdb_over(root).sql(
+        "SELECT count(*) FROM listing_batches WHERE batch_id = (SELECT max(batch_id) FROM listing_batches) "
+        "AND (realtor_phone IS NULL OR trim(realtor_phone) = '')").fetchall()[0][0]
+    found = jobs.run_sql_check(spark, root)
+    assert found.columns == ["stats", "status"]
+    assert [tuple(r) for r in found.collect()] == [(blank, "Fail" if blank else "Pass")]
+
+
+@pytest.mark.parametrize("folder", ["small", "odd"])
+def test_every_check_is_scored(spark, request, folder):
+    root = request.getfixturevalue(folder)
+    con = duckdb_over(root)
+    expected = []
+    for *key, name, sql in con.sql(f"SELECT {', '.join(CHECK_KEY)}, check_name, query FROM check_queries").fetchall():
+        try:
+            result = con.sql(sql.replace("${catalog}.${space}.", "")).fetchall()
+            (count, status), = result
+            assert status in ("Pass", "Fail")
+            expected.append((*key, name, count if status == "Pass" else 0, count if status == "Fail" else 0, status))
+        except Exception:  # no SQL, an error, or a result that is no verdict
+            expected.append((*key, name, 0, 0, "Failed: "))
+    found = [(*r[:7], "Failed: " if r[7].startswith("Failed: ") else r[7]) for r in jobs.score_check(spark, root).collect()]
+    assert bag(found) == bag(expected)
