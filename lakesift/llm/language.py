@@ -128,16 +128,19 @@ def train_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "la
         F.array(*[F.lit(s) for s in shares.values()]),
         F.array_position(F.array(*[F.lit(name) for name in shares]), F.col("lang")).cast("int") - 1)) == 0)
 
+    @arrow_udf("binary")
+    def vector(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for column in columns:
+            yield pa.array([v.astype(np.float32).tobytes() for run in text_runs(column) for i in range(0, len(run), ROWS_AT_ONCE)
+                            for v in weighted(gram_counts(run[i:i + ROWS_AT_ONCE]), idf)], pa.binary())
+
     def centroids(group: pd.DataFrame) -> pd.DataFrame:
-        # A text can have very many copies, which all fall into the sample together.
-        texts = group["text"].drop_duplicates().tolist()
-        vectors = np.concatenate([weighted(gram_counts(texts[i:i + ROWS_AT_ONCE]), idf)
-                                  for i in range(0, len(texts), ROWS_AT_ONCE)])
-        found, floor = cluster(vectors)
+        found, floor = cluster(np.stack([np.frombuffer(v, np.float32) for v in group["vector"]]))
         return pd.DataFrame({"lang": group["lang"].iloc[0], "floor": floor,
                              "centroid": [c.astype(np.float32).tobytes() for c in found]})
 
-    learned = sorted(chosen.distinct().groupBy("lang").applyInPandas(
+    # Only vectors of one fixed size are gathered by language, however long the texts are.
+    learned = sorted(chosen.distinct().select("lang", vector("text").alias("vector")).groupBy("lang").applyInPandas(
         centroids, "lang string, floor double, centroid binary").collect())
     names = sorted({r["lang"] for r in learned})
     return LanguageModel(

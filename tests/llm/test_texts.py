@@ -6,6 +6,7 @@ import hashlib
 import random
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -99,6 +100,54 @@ def test_normalisation_follows_the_character_map(model):
     assert starts[0] == 0 and ends[-1] == len(data)
 
 
+def _grams(text):
+    letters = "".join(c if c.isalpha() else " " for c in f" {text.lower()} ")
+    data = " ".join(letters.split(" ")).encode()
+    data = re.sub(b" +", b" ", data)
+    return Counter(data[i:i + n] for n in (1, 2, 3) for i in range(len(data) - n + 1))
+
+
+def test_languages_match_plain_cosines(spark):
+    # One text a language, so each centroid is that text and the nearest one can be found by hand.
+    rng = random.Random(8)
+    known = {lang: " ".join("".join(rng.choices(letters, k=rng.randint(2, 7))) for _ in range(80))
+             for lang, letters in (("aa", "abcdeé"), ("bb", "cdefgh"), ("cc", "efghijß"), ("dd", "abefij"))}
+    trained = language.train_languages(spark.createDataFrame([(t, lang) for lang, t in known.items()] * 3, "text string, lang string"))
+    grams = {lang: _grams(t) for lang, t in known.items()}
+    weight = lambda g: np.log(13 / (1 + 3 * sum(g in own for own in grams.values()))) + 0.1
+
+    def cosine(a, b):
+        length = lambda v: sum(n * weight(g) ** 2 for g, n in v.items()) ** 0.5
+        return sum((n * b[g]) ** 0.5 * weight(g) ** 2 for g, n in a.items() if g in b) / (length(a) * length(b))
+
+    texts = [" ".join(rng.sample(known[rng.choice(list(known))].split(), 12)) + " 7, " for _ in range(60)]
+    names, scores, _ = trained.predict(texts)
+    for text, name, score in zip(texts, names, scores):
+        similar = {lang: cosine(_grams(text), own) for lang, own in grams.items()}
+        assert name == max(similar, key=similar.get)
+        # Hashed n-grams may share a place.
+        assert abs(score - similar[name]) < 0.05
+
+
+def test_quality_matches_plain_gaussian_densities():
+    rng = np.random.default_rng(9)
+    x = np.concatenate([rng.normal(0, 1, (80, 3)) @ rng.normal(0, 1, (3, 3)), rng.normal(1, 2, (50, 3))])
+    y = np.repeat([0, 1], [80, 50])
+    model = quality.fit_discriminant(x, y, shrinkage=0.2)
+    pooled = [sum((v - sum(c) / len(c)) ** 2 for v in c) / len(c) + 1e-6 for c in x.T.tolist()]
+    for row, ratio in zip(x, model.log_ratio(x)):
+        density = []
+        for c in (0, 1):
+            own = x[y == c]
+            away = own - own.mean(axis=0)
+            covariance = 0.8 * sum(np.outer(a, a) for a in away) / len(own) + 0.2 * np.diag(pooled)
+            d = row - own.mean(axis=0)
+            density.append(-0.5 * d @ np.linalg.inv(covariance) @ d - 0.5 * np.log(np.linalg.det(covariance)))
+        assert ratio == pytest.approx(np.arcsinh(density[1] - density[0]))
+    # The calibrated scores expect as many good documents as there are.
+    assert model.score(x).sum() == pytest.approx(50, abs=0.5)
+
+
 @pytest.mark.parametrize("chunk, overlap", [(40, 4), (64, 1), (300, 16)])
 def test_chunked_counts_equal_whole_counts(model, chunk, overlap):
     rng = random.Random(chunk)
