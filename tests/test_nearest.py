@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import importlib
 import itertools
 import random
 
@@ -35,6 +36,23 @@ def test_nearest_of_clusters_repeated_points_and_lone_items(spark):
     assert nearest(df.where("id like 's%'"), "id", "g", "x", "y", 4).count() == 240
 
 
+def test_pairs_of_neighbours_are_not_shuffled(spark, monkeypatch):
+    module, plans = importlib.import_module("lakesift.operators.nearest"), []
+    stored = module.stored
+
+    def watched(df, label):
+        if label == "neighbours":
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return stored(df, label)
+
+    monkeypatch.setattr(module, "stored", watched)
+    draw = random.Random(7)
+    rows = [(f"r{i:04}", "ab"[i % 2], 10 ** draw.uniform(0, 3), 10 ** draw.uniform(0, 3)) for i in range(900)]
+    found = nearest(spark.createDataFrame(rows, "id string, g string, x double, y double"), "id", "g", "x", "y", 3)
+    assert {tuple(r) for r in found.collect()} == _expected(rows, 3)
+    assert len(plans) > 1 and all("Exchange" not in plan.split("SortMergeJoin")[0] for plan in plans)
+
+
 def test_frequent_groups_count_nulls_and_the_exact_share(spark):
     draw = random.Random(6)
     rows = [(draw.choice(["a", "a", "b", None]), draw.choice([1, 1, 1, 2, None]), draw.choice("xxxxy")) for _ in range(190)]
