@@ -136,6 +136,17 @@ def test_a_passage_of_very_many_documents_matches_brute_force(documents, monkeyp
     assert looked_up[0] > 100
 
 
+def test_texts_are_dealt_out_once_without_very_common_passages(documents, monkeypatch):
+    looked_up = []
+    monkeypatch.setattr(repeats, "_match_common_windows", looked_up.append)
+    rng = random.Random(8)
+    passage = "".join(rng.choices("abcdefgh é", k=70))
+    rows = [(i, "".join(rng.choices("abcdefgh é", k=60)) + passage[i:]) for i in range(9)]
+    found = _by_id(repeats.remove_repeats(documents(rows)))
+    assert {i: r[1:] for i, r in found.items()} == _without_repeats(rows)
+    assert not looked_up
+
+
 def test_rows_without_an_id_keep_their_bytes(documents, odd_rows):
     found = repeats.remove_repeats(documents(odd_rows)).collect()
     assert len(found) == len(odd_rows)
