@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 
 from helpers import bag
 from lakesift.operators import similar
@@ -42,3 +43,30 @@ def test_matches_equal_all_pairs(spark, monkeypatch):
     found = similar.match_similar(frame(rows), frame(known), "id", "name", "address")
     assert found.columns == ["id", "matched_id", "edits"]
     assert bag(found.collect()) == bag(expected) and any(e[1] for e in expected)
+
+
+def test_errors_anywhere_in_long_texts(spark):
+    draw, note = random.Random(7), "Ring twice, leave with the neighbour. " * 8
+    pairs = []
+    for i in range(300):
+        text = f"{i * 7919 % 90000} Long Road " + note[:draw.randrange(60, 300)]
+        other = text
+        for _ in range(draw.randrange(4)):
+            at = draw.choice([0, len(other), draw.randrange(len(other))])
+            other = other[:at] + draw.choice(["", "e", "é", "𐍈"]) + other[at + draw.randrange(2):]
+        pairs.append((text, other))
+    found = spark.createDataFrame(pairs, "a string, b string").select("a", "b", similar.edits("a", "b").alias("n")).collect()
+    assert {r.n for r in found} == {-1, 0, 1, 2}
+    assert all(r.n == (n if (n := _edits(r.a, r.b)) <= 2 else -1) for r in found)
+
+
+def test_long_notes_are_matched_quickly(spark):
+    # A full edit distance of two such addresses takes about a second.
+    draw, note = random.Random(9), "Ring twice, leave with the neighbour. " * 500
+    known = [(f"p{i:03}", f"ann {draw.randbytes(8).hex()}", f"{i * 7919} High Street\n{note}") for i in range(200)]
+    rows = [(i, n, a[0] + a) for i, n, a in known]
+    frame = lambda r: spark.createDataFrame(r, "id string, name string, address string")
+    begun = time.monotonic()
+    found = similar.match_similar(frame(rows), frame(known), "id", "name", "address").collect()
+    assert time.monotonic() - begun < 60
+    assert bag(found) == bag((i, i, 1) for i, _, _ in known)
